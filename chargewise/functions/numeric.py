@@ -62,8 +62,9 @@ def bytes_to_gb(byte_sum, unit_bytes: int = GB) -> Column:
 
 
 def wide_sum(column) -> Column:
-    """Sum of a bigint column without overflow: summed as decimal(38,0)."""
-    return F.sum(_col(column).cast("decimal(20,0)"))
+    """Sum of a bigint column (or column name) without overflow: summed as decimal(38,0)."""
+    col = F.col(column) if isinstance(column, str) else column
+    return F.sum(col.cast("decimal(20,0)"))
 
 
 def half_up_sql(numerator: str, denominator: str) -> str:

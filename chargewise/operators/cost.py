@@ -148,7 +148,7 @@ def costs_for_periods(
         daily_bytes.join(days, F.col("usage_date") == F.col("pday"))
         .groupBy("period_id", *DB_KEY)
         .agg(F.sum("bytes").alias("bytes"), F.max("days").alias("days"))
-        .select("period_id", *DB_KEY, round_quotient(F.col("bytes"), F.col("days") * F.lit(unit_bytes)).alias("avg_daily_storage_gb"))
+        .select("period_id", *DB_KEY, round_quotient(F.col("bytes"), F.col("days").cast("long") * F.lit(unit_bytes).cast("long")).alias("avg_daily_storage_gb"))
     )
     snapshot = daily_bytes.join(periods.select("period_id", "as_of"), F.col("usage_date") == F.col("as_of")).select(
         "period_id", *DB_KEY, F.col("as_of").alias("report_date")

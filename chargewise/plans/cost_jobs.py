@@ -13,7 +13,16 @@ from chargewise.operators.cost import attribute_credits as attach_credits
 from chargewise.operators.cost import costs_for_periods
 from chargewise.operators.metering import daily_warehouse_credits, distinct_intervals, warehouse_credits
 from chargewise.operators.storage import current_storage, daily_storage_bytes, period_storage, usage_span
+from chargewise.functions.numeric import GB, half_up_sql
 from chargewise.plans.common import inputs, monthly_cost, params_for
+from chargewise.plans.sql_parts import (
+    COST_PREFIX_SQL,
+    CURRENT_STORAGE_SQL,
+    DISTINCT_METERING_SQL,
+    account_type_sql,
+    customer_sql,
+    warehouse_name_sql,
+)
 
 DB_KEY = ["account_key", "database_name"]
 
@@ -226,3 +235,146 @@ def weekly_cost_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "int_credits",
         "cost",
     )
+
+
+# Reference SQL (DuckDB) restating each job's result with the default parameters.
+
+ATTRIBUTE_CREDITS_SQL = f"""WITH {COST_PREFIX_SQL}
+SELECT v.account_key, v.database_name,
+       {warehouse_name_sql('v.database_name', 'SPM')} AS spm_warehouse,
+       {warehouse_name_sql('v.database_name', 'INT')} AS int_warehouse,
+       coalesce(ws.credits, 0.00) AS spm_credits, coalesce(wi.credits, 0.00) AS int_credits
+FROM avg_storage v
+LEFT JOIN wc ws ON ws.account_key = v.account_key AND ws.warehouse_name = {warehouse_name_sql('v.database_name', 'SPM')}
+LEFT JOIN wc wi ON wi.account_key = v.account_key AND wi.warehouse_name = {warehouse_name_sql('v.database_name', 'INT')}"""
+
+DATABASE_MONTHLY_COST_SQL = f"""WITH {COST_PREFIX_SQL}
+SELECT * FROM cost"""
+
+_ATTRIBUTED_SQL = f"""attributed AS (
+  SELECT account_key, {warehouse_name_sql('database_name', 'SPM')} AS warehouse_name FROM cost
+  UNION SELECT account_key, {warehouse_name_sql('database_name', 'INT')} FROM cost
+)"""
+
+UNATTRIBUTED_CREDITS_SQL = f"""WITH {COST_PREFIX_SQL}, {_ATTRIBUTED_SQL},
+totals AS (SELECT account_key, sum(credits) AS total FROM wc GROUP BY account_key)
+SELECT w.account_key, w.warehouse_name, w.credits,
+       CASE WHEN list_contains(string_split(w.warehouse_name, '_')[1:len(string_split(w.warehouse_name, '_')) - 1], 'SPM')
+              OR list_contains(string_split(w.warehouse_name, '_')[1:len(string_split(w.warehouse_name, '_')) - 1], 'INT')
+            THEN 'no_database' ELSE 'no_convention' END AS reason,
+       CASE WHEN t.total <> 0 THEN CAST(w.credits AS DOUBLE) / CAST(t.total AS DOUBLE) END AS share
+FROM wc w JOIN totals t USING (account_key)
+WHERE NOT EXISTS (SELECT 1 FROM attributed a WHERE a.account_key = w.account_key AND a.warehouse_name = w.warehouse_name)"""
+
+SHARED_WAREHOUSE_ALLOCATION_SQL = f"""WITH {COST_PREFIX_SQL}, {_ATTRIBUTED_SQL},
+pool AS (
+  SELECT w.account_key, sum(w.credits) AS pool FROM wc w
+  WHERE NOT EXISTS (SELECT 1 FROM attributed a WHERE a.account_key = w.account_key AND a.warehouse_name = w.warehouse_name)
+  GROUP BY w.account_key
+),
+own AS (SELECT account_key, database_name, spm_credits + int_credits AS own_credits FROM cost),
+per AS (SELECT account_key, sum(own_credits) AS own_total, count(*) AS n FROM own GROUP BY account_key)
+SELECT o.account_key, o.database_name, o.own_credits,
+       CASE WHEN per.own_total <> 0
+            THEN CAST(coalesce(pool.pool, 0) AS DOUBLE) * CAST(o.own_credits AS DOUBLE) / CAST(per.own_total AS DOUBLE)
+            ELSE CAST(coalesce(pool.pool, 0) AS DOUBLE) / per.n END AS allocated_credits
+FROM own o JOIN per USING (account_key) LEFT JOIN pool USING (account_key)"""
+
+CUSTOMER_COST_ACROSS_ACCOUNTS_SQL = f"""WITH {COST_PREFIX_SQL}
+SELECT customer, count(*) AS databases, count(DISTINCT account_key) AS accounts,
+       sum(avg_daily_storage_gb) AS avg_daily_storage_gb, sum(spm_credits + int_credits) AS credits, sum(cost) AS cost
+FROM cost GROUP BY customer"""
+
+COST_ROLLUP_SQL = f"""WITH {COST_PREFIX_SQL}
+SELECT CAST(3 - (grouping(account_id) + grouping(account_type) + grouping(customer)) AS INTEGER) AS level,
+       account_id, account_type, customer, count(*) AS databases,
+       sum(spm_credits + int_credits) AS credits, sum(cost) AS cost
+FROM cost GROUP BY ROLLUP (account_id, account_type, customer)"""
+
+TOP_COSTLY_DATABASES_SQL = f"""WITH {COST_PREFIX_SQL},
+r AS (SELECT account_id, database_name, cost, CAST(rank() OVER (PARTITION BY account_id ORDER BY cost DESC) AS INTEGER) AS rank
+      FROM cost WHERE cost IS NOT NULL)
+SELECT * FROM r WHERE rank <= 10"""
+
+MONTHLY_CUSTOMER_CREDITS_SQL = f"""WITH {DISTINCT_METERING_SQL},
+names AS (SELECT DISTINCT account_key, database_name FROM database_catalog),
+m AS (SELECT account_key, warehouse_name, CAST(date_trunc('month', start_time) AS DATE) AS month,
+             CAST(round(coalesce(sum(credits_used), 0), 2) AS DECIMAL(18,2)) AS credits
+      FROM dm GROUP BY ALL),
+j AS (
+  SELECT n.account_key, n.database_name, m.month,
+         max(CASE WHEN m.warehouse_name = {warehouse_name_sql('n.database_name', 'SPM')} THEN m.credits END) AS spm_credits,
+         max(CASE WHEN m.warehouse_name = {warehouse_name_sql('n.database_name', 'INT')} THEN m.credits END) AS int_credits
+  FROM names n JOIN m ON m.account_key = n.account_key
+   AND m.warehouse_name IN ({warehouse_name_sql('n.database_name', 'SPM')}, {warehouse_name_sql('n.database_name', 'INT')})
+  GROUP BY ALL
+)
+SELECT * FROM j"""
+
+_PERIOD_COST_SQL = f"""cur_days AS (
+  SELECT account_key, database_name, usage_date, sum(average_database_bytes + average_failsafe_bytes) AS bytes
+  FROM cur GROUP BY ALL
+),
+pavg AS (
+  SELECT pr.period_id, d.account_key, d.database_name,
+         {half_up_sql('sum(d.bytes)', f'{GB} * any_value(pr.end_d - pr.start_d + 1)')} AS avg_daily_storage_gb
+  FROM cur_days d JOIN periods pr ON d.usage_date BETWEEN pr.start_d AND pr.end_d GROUP BY ALL
+),
+psnap AS (
+  SELECT pr.period_id, d.account_key, d.database_name, pr.as_of AS report_date
+  FROM cur_days d JOIN periods pr ON d.usage_date = pr.as_of
+),
+pwc AS (
+  SELECT pr.period_id, m.account_key, m.warehouse_name, coalesce(CAST(round(sum(m.credits_used), 2) AS DECIMAL(18,2)), 0.00) AS credits
+  FROM dm m JOIN periods pr ON m.start_time >= CAST(pr.start_d AS TIMESTAMP) AND m.start_time < CAST(pr.end_d + 1 AS TIMESTAMP)
+  GROUP BY ALL
+),
+pcost AS (
+  SELECT s.period_id, s.report_date, a.account_id, s.account_key,
+         {customer_sql('s.database_name')} AS customer, {account_type_sql('s.database_name')} AS account_type,
+         s.database_name, v.avg_daily_storage_gb,
+         coalesce(ws.credits, 0.00) AS spm_credits, coalesce(wi.credits, 0.00) AS int_credits,
+         CAST(round((coalesce(ws.credits, 0.00) + coalesce(wi.credits, 0.00)) * 3.52 + v.avg_daily_storage_gb * 0.023, 2) AS DECIMAL(18,2)) AS cost
+  FROM psnap s JOIN pavg v USING (period_id, account_key, database_name)
+  JOIN accounts a ON a.account_key = s.account_key
+  LEFT JOIN pwc ws ON ws.period_id = s.period_id AND ws.account_key = s.account_key AND ws.warehouse_name = {warehouse_name_sql('s.database_name', 'SPM')}
+  LEFT JOIN pwc wi ON wi.period_id = s.period_id AND wi.account_key = s.account_key AND wi.warehouse_name = {warehouse_name_sql('s.database_name', 'INT')}
+)"""
+
+WEEKLY_COST_HISTORY_SQL = f"""WITH {CURRENT_STORAGE_SQL}, {DISTINCT_METERING_SQL},
+span AS (SELECT min(usage_date) AS lo, max(usage_date) AS hi FROM storage_history),
+mondays AS (
+  SELECT CAST(unnest(generate_series(CAST(date_trunc('week', lo) AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 7 DAY)) AS DATE) AS monday
+  FROM span
+),
+periods AS (
+  SELECT monday AS period_id, monday AS start_d, monday + 6 AS end_d, monday + 7 AS as_of
+  FROM mondays, span WHERE monday >= lo AND monday + 6 <= hi
+),
+{_PERIOD_COST_SQL}
+SELECT period_id AS week_start, account_id, account_key, customer, account_type, database_name,
+       avg_daily_storage_gb, spm_credits, int_credits, cost
+FROM pcost"""
+
+COST_MONTH_OVER_MONTH_SQL = f"""WITH {CURRENT_STORAGE_SQL}, {DISTINCT_METERING_SQL},
+span AS (SELECT min(usage_date) AS lo, max(usage_date) AS hi FROM storage_history),
+firsts AS (
+  SELECT CAST(unnest(generate_series(CAST(date_trunc('month', lo) AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 MONTH)) AS DATE) AS first
+  FROM span
+),
+periods AS (
+  SELECT first AS period_id, first AS start_d, CAST(first + INTERVAL 1 MONTH - INTERVAL 1 DAY AS DATE) AS end_d,
+         CAST(first + INTERVAL 1 MONTH - INTERVAL 1 DAY AS DATE) AS as_of
+  FROM firsts, span WHERE first >= lo AND CAST(first + INTERVAL 1 MONTH - INTERVAL 1 DAY AS DATE) <= hi
+),
+{_PERIOD_COST_SQL},
+c AS (SELECT account_key, database_name, period_id AS month, cost FROM pcost WHERE cost IS NOT NULL),
+l AS (
+  SELECT c.*, prev.cost AS prev_cost
+  FROM c LEFT JOIN c prev ON prev.account_key = c.account_key AND prev.database_name = c.database_name
+   AND prev.month = CAST(c.month - INTERVAL 1 MONTH AS DATE)
+)
+SELECT account_key, database_name, month, cost, prev_cost, CAST(cost - prev_cost AS DECIMAL(18,2)) AS change,
+       CASE WHEN prev_cost <> 0 THEN CAST(cost AS DOUBLE) / CAST(prev_cost AS DOUBLE) END AS ratio,
+       CASE WHEN prev_cost <> 0 THEN CAST(cost AS DOUBLE) / CAST(prev_cost AS DOUBLE) END > 1.5 AS flagged
+FROM l"""

@@ -16,7 +16,14 @@ from chargewise.operators.storage import (
     storage_total,
     usage_span,
 )
+from chargewise.functions.numeric import GB, half_up_sql
 from chargewise.plans.common import inputs, params_for
+from chargewise.plans.sql_parts import (
+    CURRENT_STORAGE_SQL,
+    DEFAULT_PARAMS_SQL,
+    PERIOD_AVERAGE_SQL,
+    SNAPSHOT_SQL,
+)
 
 DB_KEY = ["account_key", "database_name"]
 
@@ -233,3 +240,106 @@ def usage_span_of(spark: SparkSession, data_dir: str) -> tuple[date, date]:
     return usage_span(inputs(spark, data_dir).storage_history)
 
 
+
+
+# Reference SQL (DuckDB) restating each job's result with the default parameters.
+
+COMPRESSED_STORAGE_SNAPSHOT_SQL = f"""WITH {DEFAULT_PARAMS_SQL}, {CURRENT_STORAGE_SQL}, {SNAPSHOT_SQL}
+SELECT account_key, database_name, report_date, compressed_gb FROM snap"""
+
+AVG_DAILY_STORAGE_SQL = f"""WITH {DEFAULT_PARAMS_SQL}, {CURRENT_STORAGE_SQL}, {PERIOD_AVERAGE_SQL}
+SELECT account_key, database_name, avg_daily_storage_gb FROM avg_storage"""
+
+DAILY_STORAGE_GB_SQL = f"""WITH {CURRENT_STORAGE_SQL}
+SELECT account_key, database_name, usage_date,
+       {half_up_sql('sum(average_database_bytes)', str(GB))} AS database_gb,
+       {half_up_sql('sum(average_failsafe_bytes)', str(GB))} AS failsafe_gb,
+       {half_up_sql('sum(average_database_bytes + average_failsafe_bytes)', str(GB))} AS total_gb
+FROM cur GROUP BY account_key, database_name, usage_date"""
+
+STORAGE_DAILY_GROWTH_SQL = f"""WITH d AS ({DAILY_STORAGE_GB_SQL}),
+g AS (
+  SELECT account_key, database_name, usage_date, total_gb,
+         lag(usage_date) OVER w AS prev_date,
+         CAST(total_gb - lag(total_gb) OVER w AS DECIMAL(18,2)) AS change_gb
+  FROM d WHERE total_gb IS NOT NULL
+  WINDOW w AS (PARTITION BY account_key, database_name ORDER BY usage_date)
+)
+SELECT *, avg(CAST(change_gb AS DOUBLE)) OVER (
+  PARTITION BY account_key, database_name ORDER BY usage_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS avg7_change_gb
+FROM g"""
+
+STORAGE_GAP_DAYS_SQL = """WITH days AS (
+  SELECT DISTINCT account_key, database_id, usage_date,
+         min(database_name) OVER (PARTITION BY account_key, database_id) AS database_name
+  FROM storage_history
+), g AS (
+  SELECT *, lag(usage_date) OVER (PARTITION BY account_key, database_id ORDER BY usage_date) AS prev FROM days
+)
+SELECT account_key, database_id, database_name,
+       CAST(unnest(generate_series(CAST(prev + 1 AS TIMESTAMP), CAST(usage_date - 1 AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS missing_date
+FROM g WHERE usage_date - prev > 1"""
+
+STORAGE_RESTATEMENT_AUDIT_SQL = """WITH d AS (
+  SELECT DISTINCT * FROM storage_history
+), t AS (
+  SELECT *, average_database_bytes + average_failsafe_bytes AS bytes FROM d
+), w AS (
+  SELECT account_key, database_id, usage_date,
+         count(*) OVER k AS versions,
+         min(loaded_at) OVER k AS first_loaded_at,
+         max(loaded_at) OVER k AS last_loaded_at,
+         first_value(bytes) OVER (PARTITION BY account_key, database_id, usage_date ORDER BY loaded_at ASC, bytes DESC NULLS LAST
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS first_bytes,
+         first_value(bytes) OVER (PARTITION BY account_key, database_id, usage_date ORDER BY loaded_at DESC, bytes DESC NULLS LAST
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS last_bytes
+  FROM t
+  WINDOW k AS (PARTITION BY account_key, database_id, usage_date)
+)
+SELECT DISTINCT account_key, database_id, usage_date, versions, first_loaded_at, last_loaded_at,
+       first_bytes, last_bytes, last_bytes - first_bytes AS delta_bytes
+FROM w WHERE versions >= 2"""
+
+DROPPED_DATABASE_STORAGE_SQL = f"""WITH {CURRENT_STORAGE_SQL},
+cat AS (SELECT DISTINCT account_key, database_id, database_name, created, deleted FROM database_catalog),
+dropped AS (SELECT * FROM cat WHERE deleted IS NOT NULL),
+after AS (
+  SELECT d.account_key, d.database_id, d.database_name, d.created,
+         count(*) AS days_after_drop,
+         sum(c.average_database_bytes + c.average_failsafe_bytes) AS bytes_after_drop
+  FROM dropped d JOIN cur c
+    ON c.account_key = d.account_key AND c.database_id = d.database_id AND c.usage_date > CAST(d.deleted AS DATE)
+  GROUP BY d.account_key, d.database_id, d.database_name, d.created
+)
+SELECT a.account_key, a.database_id, a.database_name, a.days_after_drop, a.bytes_after_drop,
+       EXISTS (SELECT 1 FROM cat c WHERE c.account_key = a.account_key AND c.database_name = a.database_name
+               AND c.database_id <> a.database_id AND c.created > a.created) AS recreated
+FROM after a"""
+
+CATALOG_STORAGE_MISMATCH_SQL = f"""WITH {DEFAULT_PARAMS_SQL},
+sp AS (SELECT s.* FROM storage_history s, p WHERE s.usage_date BETWEEN p.start_d AND p.end_d),
+cat AS (SELECT DISTINCT account_key, database_id, database_name, created, deleted FROM database_catalog)
+SELECT 'storage_not_in_catalog' AS kind, account_key, database_id, min(database_name) AS database_name
+FROM sp WHERE database_id NOT IN (SELECT database_id FROM cat)
+GROUP BY account_key, database_id
+UNION ALL
+SELECT 'catalog_without_storage', c.account_key, c.database_id, c.database_name
+FROM cat c, p
+WHERE c.created < CAST(p.start_d AS TIMESTAMP)
+  AND (c.deleted IS NULL OR c.deleted >= CAST(p.end_d + 1 AS TIMESTAMP))
+  AND c.database_id NOT IN (SELECT database_id FROM sp)"""
+
+STORAGE_GROWTH_FORECAST_SQL = f"""WITH {DEFAULT_PARAMS_SQL}, d AS ({DAILY_STORAGE_GB_SQL}),
+pts AS (
+  SELECT account_key, database_name, CAST(usage_date - p.as_of AS DOUBLE) AS x, CAST(total_gb AS DOUBLE) AS y
+  FROM d, p WHERE total_gb IS NOT NULL AND usage_date > p.as_of - 60 AND usage_date <= p.as_of
+), fit AS (
+  SELECT account_key, database_name, count(*) AS points,
+         covar_pop(y, x) / var_pop(x) AS slope, avg(y) AS my, avg(x) AS mx,
+         covar_pop(y, x) AS cxy, var_pop(x) AS vx, var_pop(y) AS vy
+  FROM pts GROUP BY account_key, database_name
+)
+SELECT account_key, database_name, points, slope AS slope_gb_per_day, my - slope * mx AS intercept_gb,
+       my - slope * mx + slope * 30 AS forecast_gb,
+       CASE WHEN vy > 0 THEN cxy * cxy / (vx * vy) END AS r2
+FROM fit WHERE points >= 7"""
