@@ -98,7 +98,7 @@ def previous_month_end(as_of: Column) -> Column:
 def parse_ymd(text: Column) -> Column:
     """A ``year-month-day`` string as a date, null when it does not parse."""
     trimmed = F.trim(text)
-    return F.when(trimmed.rlike(_YMD), F.try_to_date(trimmed, F.lit("y-M-d")))
+    return F.when(trimmed.rlike(_YMD), F.try_to_date(trimmed, "y-M-d"))
 
 
 def day_count(start: Column, end: Column) -> Column:

@@ -26,7 +26,9 @@ from chargewise.functions.naming import (
 from chargewise.functions.numeric import round_money
 
 DB_KEY = ["account_key", "database_name"]
-ZERO = F.lit(Decimal("0.00")).cast("decimal(18,2)")
+def zero_money():
+    """0.00 as ``decimal(18,2)``."""
+    return F.lit(Decimal("0.00")).cast("decimal(18,2)")
 
 # Prices: per compute credit, and per 1000 GB of average daily compressed storage.
 CREDIT_PRICE = Decimal("3.52")
@@ -57,8 +59,8 @@ def attribute_credits(databases: DataFrame, warehouse_credits: DataFrame, by: tu
         databases.join(folded, [*by, *DB_KEY], "left")
         .withColumn("spm_warehouse", warehouse_name_for(F.col("database_name"), "SPM"))
         .withColumn("int_warehouse", warehouse_name_for(F.col("database_name"), "INT"))
-        .withColumn("spm_credits", F.coalesce(F.col("spm_credits").cast("decimal(18,2)"), ZERO))
-        .withColumn("int_credits", F.coalesce(F.col("int_credits").cast("decimal(18,2)"), ZERO))
+        .withColumn("spm_credits", F.coalesce(F.col("spm_credits").cast("decimal(18,2)"), zero_money()))
+        .withColumn("int_credits", F.coalesce(F.col("int_credits").cast("decimal(18,2)"), zero_money()))
     )
 
 
@@ -156,6 +158,6 @@ def costs_for_periods(
     credits = (
         daily_credits.join(days, F.col("day") == F.col("pday"))
         .groupBy("period_id", "account_key", "warehouse_name")
-        .agg(F.coalesce(round_money(F.sum("credits")), ZERO).alias("credits"))
+        .agg(F.coalesce(round_money(F.sum("credits")), zero_money()).alias("credits"))
     )
     return database_cost(snapshot, averages, accounts, credits, credit_price, storage_price, by=by)

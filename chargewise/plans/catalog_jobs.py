@@ -30,6 +30,15 @@ from chargewise.operators.scope import (
 )
 from chargewise.operators.storage import current_storage, period_storage, snapshot_storage
 from chargewise.plans.common import inputs, params_for
+from chargewise.plans.sql_parts import (
+    CURRENT_STORAGE_SQL,
+    DEFAULT_PARAMS_SQL,
+    PERIOD_AVERAGE_SQL,
+    SNAPSHOT_SQL,
+    account_type_sql,
+    customer_sql,
+    warehouse_name_sql,
+)
 from chargewise.sources.ratio_cache import effective_ratios
 
 DB_KEY = ["account_key", "database_name"]
@@ -198,3 +207,99 @@ def report_coverage(
         .otherwise(F.lit("reported"))
     )
     return flags.select(*DB_KEY, F.coalesce(F.col("in_scope"), F.lit(False)).alias("in_scope"), reason.alias("reason"))
+
+
+# Reference SQL (DuckDB) restating each job's result with the default parameters.
+
+
+def _cap(expr: str) -> str:
+    return f"upper(left({expr}, 1)) || lower(substr({expr}, 2))"
+
+
+_ENV = _cap("string_split(account_key, '-')[1]")
+_REGION_PART = "string_split(account_key, '-')[2]"
+_REGION = f"CASE WHEN len(string_split(account_key, '-')) >= 2 THEN {_cap(_REGION_PART)} END"
+
+DATABASE_NAME_PARTS_SQL = f"""SELECT DISTINCT account_key, database_name,
+       {customer_sql('database_name')} AS customer, {account_type_sql('database_name')} AS account_type
+FROM database_catalog"""
+
+DATABASE_WAREHOUSE_NAMES_SQL = f"""WITH n AS (SELECT DISTINCT account_key, database_name FROM database_catalog),
+w AS (SELECT DISTINCT account_key, warehouse_name FROM warehouse_metering)
+SELECT account_key, database_name,
+       {warehouse_name_sql('database_name', 'SPM')} AS spm_warehouse,
+       {warehouse_name_sql('database_name', 'INT')} AS int_warehouse,
+       EXISTS (SELECT 1 FROM w WHERE w.account_key = n.account_key AND w.warehouse_name = {warehouse_name_sql('n.database_name', 'SPM')}) AS spm_metered,
+       EXISTS (SELECT 1 FROM w WHERE w.account_key = n.account_key AND w.warehouse_name = {warehouse_name_sql('n.database_name', 'INT')}) AS int_metered
+FROM n"""
+
+ACCOUNT_KEY_PARTS_SQL = f"""SELECT account_key, account_id, {_ENV} AS environment, {_REGION} AS region,
+       {_ENV} || '_' || {_REGION} AS cache_prefix, 'dbratiofile' || {_ENV} || '_' || {_REGION} AS file_name
+FROM accounts"""
+
+CACHE_KEYS_SQL = f"""WITH k AS (
+  SELECT DISTINCT account_key, database_name FROM ratio_cache WHERE account_key IN (SELECT account_key FROM accounts)
+), c AS (SELECT *, {_ENV} || '_' || {_REGION} || '_' || database_name AS cache_key FROM k)
+SELECT account_key, database_name, cache_key,
+       array_to_string(string_split(cache_key, '_')[3:], '_') AS parsed_name,
+       coalesce(array_to_string(string_split(cache_key, '_')[3:], '_') = database_name, false) AS round_trip
+FROM c"""
+
+_SCOPE_SQL = """scope AS (
+  SELECT DISTINCT account_key, database_name FROM database_catalog
+  WHERE account_key IN (SELECT account_key FROM accounts)
+)"""
+
+SELECT_SCOPE_SQL = f"""WITH {_SCOPE_SQL} SELECT * FROM scope"""
+
+SKIP_UNAVAILABLE_ACCOUNTS_SQL = f"""WITH {DEFAULT_PARAMS_SQL}
+SELECT account_key, account_id, 'no_snapshot' AS reason FROM accounts
+WHERE account_key NOT IN (SELECT s.account_key FROM storage_history s, p WHERE s.usage_date = p.as_of)"""
+
+UNCACHED_DATABASES_SQL = f"""WITH {DEFAULT_PARAMS_SQL}, {_SCOPE_SQL}
+SELECT account_key, database_name FROM scope
+WHERE account_key IN (SELECT s.account_key FROM storage_history s, p WHERE s.usage_date = p.as_of)
+  AND NOT EXISTS (SELECT 1 FROM ratio_cache r WHERE r.account_key = scope.account_key AND r.database_name = scope.database_name)"""
+
+SCOPE_TABLE_LISTING_SQL = f"""WITH {_SCOPE_SQL}
+SELECT t.account_key, t.table_id, t.table_catalog AS database_name, t.table_schema, t.table_name, t.table_type, t.location
+FROM table_catalog t JOIN scope s ON s.account_key = t.account_key AND s.database_name = t.table_catalog
+WHERE t.table_schema <> 'INFORMATION_SCHEMA'"""
+
+SCOPE_LIST_VALIDATION_SQL = """WITH e AS (SELECT account_key, database_name, count(*) AS occurrences FROM scope_list GROUP BY ALL),
+k AS (SELECT DISTINCT account_key, database_name FROM database_catalog)
+SELECT e.account_key, e.database_name, e.occurrences,
+       EXISTS (SELECT 1 FROM k WHERE k.account_key = e.account_key AND k.database_name = e.database_name) AS in_catalog,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM k WHERE k.account_key = e.account_key AND k.database_name = e.database_name)
+            THEN (SELECT min(k.database_name) FROM k WHERE k.account_key = e.account_key AND lower(k.database_name) = lower(e.database_name))
+       END AS case_match
+FROM e"""
+
+_EFFECTIVE_SQL = """eff AS (
+  SELECT account_key, database_name, ratio, ratio_status, measured_at, copies FROM (
+    SELECT *, count(*) OVER (PARTITION BY account_key, database_name) AS copies,
+           row_number() OVER (PARTITION BY account_key, database_name ORDER BY measured_at ASC, ratio ASC NULLS LAST, ratio_status ASC) AS rn
+    FROM ratio_cache)
+  WHERE rn = 1
+)"""
+
+READ_RATIO_CACHE_SQL = f"""WITH {_EFFECTIVE_SQL} SELECT * FROM eff"""
+
+STALE_CACHE_ENTRIES_SQL = f"""WITH {_EFFECTIVE_SQL},
+live AS (SELECT account_key, database_name, bool_or(deleted IS NULL) AS any_live FROM database_catalog GROUP BY ALL)
+SELECT e.account_key, e.database_name,
+       CASE WHEN l.any_live IS NULL THEN 'missing' ELSE 'dropped' END AS status, e.ratio, e.measured_at
+FROM eff e LEFT JOIN live l USING (account_key, database_name)
+WHERE l.any_live IS NULL OR NOT l.any_live"""
+
+REPORT_COVERAGE_SQL = f"""WITH {DEFAULT_PARAMS_SQL}, {CURRENT_STORAGE_SQL}, {SNAPSHOT_SQL}, {PERIOD_AVERAGE_SQL}, {_SCOPE_SQL}, {_EFFECTIVE_SQL},
+keys AS (SELECT account_key, database_name FROM scope UNION SELECT account_key, database_name FROM eff),
+running AS (SELECT account_key FROM accounts WHERE account_key IN (SELECT c.account_key FROM cur c, p WHERE c.usage_date = p.as_of))
+SELECT k.account_key, k.database_name,
+       EXISTS (SELECT 1 FROM scope s WHERE s.account_key = k.account_key AND s.database_name = k.database_name) AS in_scope,
+       CASE WHEN k.account_key NOT IN (SELECT account_key FROM running) THEN 'account_not_running'
+            WHEN NOT EXISTS (SELECT 1 FROM snap s WHERE s.account_key = k.account_key AND s.database_name = k.database_name) THEN 'no_snapshot'
+            WHEN NOT EXISTS (SELECT 1 FROM avg_storage v WHERE v.account_key = k.account_key AND v.database_name = k.database_name) THEN 'no_period_storage'
+            WHEN NOT EXISTS (SELECT 1 FROM eff e WHERE e.account_key = k.account_key AND e.database_name = k.database_name AND e.ratio IS NOT NULL) THEN 'no_ratio'
+            ELSE 'reported' END AS reason
+FROM keys k"""

@@ -226,3 +226,39 @@ def _write_run_csvs(spark: SparkSession, report: DataFrame, run_ids: list[int],
             stream = fs.create(target, False)
             stream.write(bytearray(header.encode("utf-8")))
             stream.close()
+
+
+# Reference SQL (DuckDB) restating the run resolution.
+
+_YMD_SQL = "regexp_full_match(trim({s}), '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')"
+
+
+def _parse_ymd_sql(s: str) -> str:
+    parts = f"string_split(trim({s}), '-')"
+    return (
+        f"CASE WHEN {_YMD_SQL.format(s=s)} THEN try(make_date(CAST({parts}[1] AS BIGINT), "
+        f"CAST({parts}[2] AS BIGINT), CAST({parts}[3] AS BIGINT))) END"
+    )
+
+
+RESOLVE_REPORT_PERIODS_SQL = f"""WITH r AS (
+  SELECT run_id, CAST(requested_at AS DATE) AS as_of, period_mode,
+         CASE WHEN all_databases = 'True' THEN true WHEN all_databases = 'False' THEN false END AS all_databases,
+         date_from, date_to
+  FROM report_runs
+), b AS (
+  SELECT *,
+         CASE WHEN period_mode = 'W' THEN CAST(date_trunc('week', as_of) - INTERVAL 7 DAY AS DATE)
+              WHEN period_mode = 'M' THEN CAST(date_trunc('month', as_of) - INTERVAL 1 MONTH AS DATE)
+              ELSE {_parse_ymd_sql('date_from')} END AS s,
+         CASE WHEN period_mode = 'W' THEN CAST(date_trunc('week', as_of) - INTERVAL 1 DAY AS DATE)
+              WHEN period_mode = 'M' THEN CAST(date_trunc('month', as_of) - INTERVAL 1 DAY AS DATE)
+              ELSE {_parse_ymd_sql('date_to')} END AS e
+  FROM r
+), v AS (SELECT *, s IS NOT NULL AND e IS NOT NULL AND e >= s AND all_databases IS NOT NULL AS ok FROM b)
+SELECT run_id, as_of, period_mode,
+       CASE WHEN ok THEN s END AS start_date, CASE WHEN ok THEN e END AS end_date,
+       CASE WHEN ok THEN CAST(e - s + 1 AS INTEGER) END AS days,
+       CASE WHEN ok AND day(e) - day(s) + 1 <> 0 THEN CAST(day(e) - day(s) + 1 AS INTEGER) END AS legacy_days,
+       all_databases, CASE WHEN ok THEN 'valid' ELSE 'invalid' END AS status
+FROM v"""

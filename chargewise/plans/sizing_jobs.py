@@ -20,7 +20,9 @@ from chargewise.operators.sizing import (
     location_sizes,
 )
 from chargewise.operators.storage import current_storage
+from chargewise.functions.numeric import GB, half_up_sql
 from chargewise.plans.common import inputs, params_for
+from chargewise.plans.sql_parts import DEFAULT_PARAMS_SQL
 from chargewise.sources.user_tables import open_user_table
 
 DB_KEY = ["account_key", "database_name"]
@@ -166,3 +168,83 @@ def reject_unreadable_databases(
     tables = listed_tables(t.table_catalog).join(todo, DB_KEY, "left_semi")
     readable = location_sizes(spark, data_dir, distinct_locations(tables), n=0)
     return unreadable_databases(tables, readable)
+
+
+# Reference SQL (DuckDB).  The user tables of the data folder are tenant_contacts
+# and sensor_readings; every other catalog location is unreadable.
+
+
+def _cell(expr: str) -> str:
+    return f"coalesce(CAST(to_json({expr}) AS VARCHAR), '')"
+
+
+_TENANT_TEXT = (
+    "replace('[' || concat_ws(',', "
+    + ", ".join(_cell(c) for c in ["contact_id", "full_name", "email", "notes", "is_active", "score", "tags", "address", "balance", "created"])
+    + ") || ']', 'undefined', '')"
+)
+_SENSOR_TEXT = (
+    "replace('[' || concat_ws(',', "
+    + ", ".join(_cell(c) for c in ["reading_id", "device_code", "read_at", "value", "unit", "flags"])
+    + ", coalesce('\"' || to_base64(raw) || '\"', '')) || ']', 'undefined', '')"
+)
+_TENANT_ORDER = ", ".join(
+    f"{c} ASC NULLS FIRST" for c in ["contact_id", "full_name", "email", "notes", "is_active", "score", "tags", "address", "balance", "created"]
+)
+_SENSOR_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in ["reading_id", "device_code", "read_at", "value", "unit", "flags", "raw"])
+
+LOCATION_ESTIMATES_SQL = f"""est AS (
+  SELECT location, total_rows, sample_rows, sample_chars,
+         CASE WHEN sample_rows > 0 THEN CAST((2 * CAST(sample_chars AS HUGEINT) * total_rows + sample_rows) // (2 * sample_rows) AS DOUBLE) END AS table_bytes
+  FROM (
+    SELECT 'tenant_contacts' AS location, (SELECT count(*) FROM tenant_contacts) AS total_rows,
+           count(*) AS sample_rows, sum(length(txt) - 1) AS sample_chars
+    FROM (SELECT {_TENANT_TEXT} AS txt FROM tenant_contacts ORDER BY {_TENANT_ORDER} LIMIT 1000)
+    UNION ALL
+    SELECT 'sensor_readings', (SELECT count(*) FROM sensor_readings), count(*), sum(length(txt) - 1)
+    FROM (SELECT {_SENSOR_TEXT} AS txt FROM sensor_readings ORDER BY {_SENSOR_ORDER} LIMIT 1000)
+  )
+  WHERE location IN (SELECT location FROM table_catalog)
+)"""
+
+_READABLE = "location IN ('tenant_contacts', 'sensor_readings')"
+
+ESTIMATE_TABLE_SIZE_SQL = f"""WITH {LOCATION_ESTIMATES_SQL}
+SELECT location, total_rows, sample_rows, CAST(sample_chars AS DOUBLE) AS sample_chars, table_bytes FROM est"""
+
+TABLE_ROW_COUNTS_SQL = f"""WITH {LOCATION_ESTIMATES_SQL}
+SELECT c.location, {_READABLE.replace('location', 'c.location')} AS readable, any_value(e.total_rows) AS total_rows, count(*) AS listed
+FROM table_catalog c LEFT JOIN est e ON e.location = c.location GROUP BY c.location"""
+
+DATABASE_UNCOMPRESSED_SIZE_SQL = f"""WITH {LOCATION_ESTIMATES_SQL},
+dbs AS (SELECT DISTINCT account_key, database_name FROM database_catalog),
+t AS (
+  SELECT c.account_key, c.table_catalog AS database_name, c.location, e.table_bytes, {_READABLE.replace('location', 'c.location')} AS readable
+  FROM table_catalog c LEFT JOIN est e ON e.location = c.location
+  WHERE c.table_schema <> 'INFORMATION_SCHEMA'
+),
+a AS (SELECT account_key, database_name, count(*) AS tables, bool_and(readable) AS readable, sum(table_bytes) AS bytes FROM t GROUP BY ALL)
+SELECT d.account_key, d.database_name, coalesce(a.tables, 0) AS tables, coalesce(a.readable, true) AS readable,
+       CASE WHEN coalesce(a.readable, true) THEN coalesce(a.bytes, 0) END AS size_bytes,
+       CASE WHEN coalesce(a.readable, true) THEN CAST({half_up_sql('coalesce(a.bytes, 0)', str(GB))} AS DOUBLE) END AS size_gb
+FROM dbs d LEFT JOIN a USING (account_key, database_name)"""
+
+REJECT_UNREADABLE_DATABASES_SQL = f"""WITH {DEFAULT_PARAMS_SQL},
+todo AS (
+  SELECT DISTINCT account_key, database_name FROM database_catalog
+  WHERE account_key IN (SELECT account_key FROM accounts)
+    AND account_key IN (SELECT s.account_key FROM storage_history s, p WHERE s.usage_date = p.as_of)
+    AND NOT EXISTS (SELECT 1 FROM ratio_cache r WHERE r.account_key = database_catalog.account_key AND r.database_name = database_catalog.database_name)
+)
+SELECT c.account_key, c.table_catalog AS database_name, count(*) AS bad_tables, min(c.location) AS first_bad_location
+FROM table_catalog c JOIN todo ON todo.account_key = c.account_key AND todo.database_name = c.table_catalog
+WHERE c.table_schema <> 'INFORMATION_SCHEMA' AND NOT ({_READABLE.replace('location', 'c.location')})
+GROUP BY ALL"""
+
+TABLE_SIZE_RANKING_SQL = f"""WITH {LOCATION_ESTIMATES_SQL}
+SELECT c.account_key, c.table_id, c.table_catalog AS database_name, c.table_name, e.table_bytes,
+       CAST(rank() OVER (PARTITION BY c.account_key, c.table_catalog ORDER BY e.table_bytes DESC) AS INTEGER) AS rank
+FROM table_catalog c JOIN est e ON e.location = c.location
+WHERE c.table_schema <> 'INFORMATION_SCHEMA'"""
+
+SAMPLE_ROWS_SQL = f"""SELECT * FROM tenant_contacts ORDER BY {_TENANT_ORDER} LIMIT 1000"""
