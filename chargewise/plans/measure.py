@@ -2,9 +2,9 @@
 
 The run is split so that an interruption at any point can be resumed:
 
-1. *Plan*: the databases to measure and their tables are written once to the
-   run's state folder (with the as-of snapshot and any databases that cannot
-   be listed), so later steps never recompute scope.
+1. *Plan*: the as-of snapshot, then one table of the databases to measure
+   with their listed tables (and those the catalog cannot list), are written
+   once to the run's state folder, so later steps never recompute scope.
 2. *Batches*: databases are split into hash buckets of whole databases.  For
    each bucket, the table locations not yet sized are sized (each location
    once per run, whatever bucket needs it first) and appended to a location
@@ -23,13 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargewise.operators.ratios import ratio_from_sizes, unreadable_databases
-from chargewise.operators.scope import (
-    active_scope,
-    scope_tables,
-    select_scope,
-    uncached,
-    unlisted_scope,
-)
+from chargewise.operators.scope import scope_tables, select_scope, uncached
 from chargewise.operators.sizing import database_sizes, distinct_locations, location_sizes, with_table_bytes
 from chargewise.operators.storage import current_storage, snapshot_storage
 from chargewise.schemas import LOCATION_SIZES
@@ -70,13 +64,11 @@ def measure_ratios(
 ) -> Measurement:
     """Measure every in-scope, uncached database and append its ratio to ``cache``."""
     run_tag = run_tag or state_dir
-    plan_dir = _plan_dir(spark, state_dir)
+    plan_dir = _completed_plan(spark, state_dir)
     if plan_dir is None:
         plan_dir = f"{state_dir}/plan-{uuid.uuid4().hex[:8]}"
         _write_plan(spark, tables, params, cache, plan_dir, batches)
-        spark.createDataFrame([(plan_dir,)], "plan_dir string").write.parquet(f"{state_dir}/plan_ready")
-    plan_tables = spark.read.parquet(f"{plan_dir}/tables")
-    plan_dbs = spark.read.parquet(f"{plan_dir}/databases")
+    plan = spark.read.parquet(f"{plan_dir}/plan")
     snapshot = spark.read.parquet(f"{plan_dir}/snapshot")
     sizes_dir = f"{state_dir}/location_sizes"
     rejects_dir = f"{state_dir}/rejects"
@@ -84,19 +76,19 @@ def measure_ratios(
     for b in range(batches):
         if stop_after is not None and b >= stop_after:
             raise MeasurementStopped(f"stopped after {stop_after} of {batches} batches")
-        batch_dbs = plan_dbs.where(F.col("bucket") == b).drop("bucket")
-        batch_dbs = batch_dbs.join(cache.rows().select(*DB_KEY), DB_KEY, "left_anti")
-        batch_tables = plan_tables.where(F.col("bucket") == b).drop("bucket").join(batch_dbs, DB_KEY, "left_semi")
+        batch = plan.where((F.col("bucket") == b) & F.col("in_catalog")).join(cache.rows().select(*DB_KEY), DB_KEY, "left_anti")
+        batch_dbs = batch.select(*DB_KEY).distinct()
+        batch_tables = batch.where(F.col("location").isNotNull()).select(*DB_KEY, "table_id", "location")
         needed = set(distinct_locations(batch_tables))
-        if path_exists(spark, sizes_dir):
+        if needed and path_exists(spark, sizes_dir):
             known = {r["location"] for r in spark.read.schema(LOCATION_SIZES).parquet(sizes_dir).select("location").collect()}
             needed -= known
         if needed:
             location_sizes(spark, tables.data_dir, needed).write.mode("append").parquet(sizes_dir)
-        estimates = (
-            with_table_bytes(spark.read.schema(LOCATION_SIZES).parquet(sizes_dir))
+        estimates = with_table_bytes(
+            spark.read.schema(LOCATION_SIZES).parquet(sizes_dir)
             if path_exists(spark, sizes_dir)
-            else with_table_bytes(spark.createDataFrame([], LOCATION_SIZES))
+            else spark.createDataFrame([], LOCATION_SIZES)
         )
         sizes = database_sizes(batch_dbs, batch_tables, estimates, params.unit_bytes)
         bad = unreadable_databases(batch_tables, estimates).select(
@@ -119,40 +111,57 @@ def measure_ratios(
     )
 
 
-def _plan_dir(spark: SparkSession, state_dir: str) -> str | None:
-    """The completed plan of an earlier attempt of this run, if any."""
-    marker = f"{state_dir}/plan_ready"
-    if not path_exists(spark, marker):
+def _completed_plan(spark: SparkSession, state_dir: str) -> str | None:
+    """The plan folder of an earlier attempt of this run whose writes all committed, if any."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(state_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
         return None
-    return spark.read.parquet(marker).first()["plan_dir"]
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("plan-") and path_exists(spark, f"{state_dir}/{name}/plan/_SUCCESS"):
+            return f"{state_dir}/{name}"
+    return None
 
 
 def _write_plan(
     spark: SparkSession, tables: Tables, params: ReportParams, cache: RatioCache, plan_dir: str, batches: int
 ) -> None:
-    cur = current_storage(tables.storage_history)
+    """Persist the as-of snapshot, then one table of databases to measure with their listed tables.
+
+    The plan table is written last; its commit marker marks the plan complete.
+    """
+    snapshot_storage(current_storage(tables.storage_history), params.as_of, params.unit_bytes).write.parquet(
+        f"{plan_dir}/snapshot"
+    )
+    snapshot = spark.read.parquet(f"{plan_dir}/snapshot")
     scope = select_scope(tables.accounts, tables.scope_list, tables.database_catalog, params.all_databases, params.deny_list)
-    todo = uncached(active_scope(scope, cur, params.as_of), cache.rows())
-    unlisted = unlisted_scope(todo, tables.database_catalog)
-    listed = todo.join(unlisted, DB_KEY, "left_anti")
-    listed.withColumn("bucket", _bucket(batches)).write.parquet(f"{plan_dir}/databases")
+    active = scope.join(snapshot.select("account_key").distinct(), "account_key", "left_semi")
+    todo = uncached(active, cache.rows())
+    known = tables.database_catalog.select(*DB_KEY).distinct().withColumn("in_catalog", F.lit(True))
+    listed = scope_tables(todo, tables.table_catalog).select(*DB_KEY, "table_id", "location")
     (
-        scope_tables(listed, tables.table_catalog)
-        .select(*DB_KEY, "table_id", "location")
+        todo.join(known, DB_KEY, "left")
+        .withColumn("in_catalog", F.coalesce(F.col("in_catalog"), F.lit(False)))
+        .join(listed, DB_KEY, "left")
         .withColumn("bucket", _bucket(batches))
-        .write.parquet(f"{plan_dir}/tables")
+        .write.parquet(f"{plan_dir}/plan")
     )
-    snapshot_storage(cur, params.as_of, params.unit_bytes).write.parquet(f"{plan_dir}/snapshot")
-    unlisted.select(
-        *DB_KEY,
-        F.lit("not_in_catalog").alias("reason"),
-        F.lit(None).cast("long").alias("bad_tables"),
-        F.lit(None).cast("string").alias("first_bad_location"),
-    ).write.parquet(f"{plan_dir}/unlisted")
 
 
 def _read_rejects(spark: SparkSession, plan_dir: str, rejects_dir: str) -> DataFrame:
-    unlisted = spark.read.parquet(f"{plan_dir}/unlisted").select(*REJECT_COLUMNS)
+    unlisted = (
+        spark.read.parquet(f"{plan_dir}/plan")
+        .where(~F.col("in_catalog"))
+        .select(
+            *DB_KEY,
+            F.lit("not_in_catalog").alias("reason"),
+            F.lit(None).cast("long").alias("bad_tables"),
+            F.lit(None).cast("string").alias("first_bad_location"),
+        )
+        .distinct()
+    )
     if not path_exists(spark, rejects_dir):
         return unlisted
     unreadable = spark.read.parquet(rejects_dir).select(*REJECT_COLUMNS).distinct()

@@ -28,7 +28,7 @@ from chargewise.operators.storage import current_storage, snapshot_storage
 from chargewise.operators.scope import listed_tables
 from chargewise.plans.common import inputs, monthly_cost, params_for
 from chargewise.plans.measure import Measurement, measure_ratios
-from chargewise.schemas import REPORT_COLUMNS
+from chargewise.schemas import REPORT, REPORT_COLUMNS
 from chargewise.session import new_state_dir
 from chargewise.settings import ReportParams
 from chargewise.sources.ratio_cache import RatioCache, effective_ratios
@@ -81,13 +81,19 @@ def run_report(
     skipped = skipped_accounts(accounts, tables.scope_list, cur, params.as_of, params.all_databases)
     skipped.write.parquet(f"{state_dir}/skipped_accounts")
     measurement.rejects.write.parquet(f"{state_dir}/rejected_databases")
-    report = price_report(tables, params, cache, accounts)
+    price_report(tables, params, cache, accounts).write.parquet(f"{state_dir}/report")
+    report = spark.read.schema(REPORT).parquet(f"{state_dir}/report")
     csv_path = write_csv(spark, report, f"{state_dir}/csv")
     return ReportRun(report, measurement, spark.read.parquet(f"{state_dir}/skipped_accounts"), csv_path, state_dir)
 
 
-def _cache_for(spark: SparkSession, tables: Tables, state_dir: str) -> RatioCache:
-    return RatioCache(spark, tables.ratio_cache, f"{state_dir}/ratio_cache")
+def _cache_for(spark: SparkSession, tables: Tables, state_dir: str, cache_dir: str | None = None) -> RatioCache:
+    """The ratio cache: the seed table plus rows appended under ``cache_dir``.
+
+    ``cache_dir`` is the persistent folder that runs share; by default a run
+    keeps its appended rows in its own state folder.
+    """
+    return RatioCache(spark, tables.ratio_cache, cache_dir or f"{state_dir}/ratio_cache")
 
 
 def consolidated_report(
@@ -99,12 +105,13 @@ def consolidated_report(
     all_databases: bool = True,
     deny_list=None,
     state_dir: str | None = None,
+    cache_dir: str | None = None,
 ) -> DataFrame:
     """Priced storage and credit report for every running account, measuring missing ratios first."""
     tables = inputs(spark, data_dir)
     params = params_for(tables, as_of, start, end, all_databases, deny_list)
     state_dir = state_dir or new_state_dir(spark, "consolidated_report")
-    return run_report(spark, tables, params, _cache_for(spark, tables, state_dir), state_dir).report
+    return run_report(spark, tables, params, _cache_for(spark, tables, state_dir, cache_dir), state_dir).report
 
 
 def account_report(
@@ -117,6 +124,7 @@ def account_report(
     all_databases: bool = True,
     deny_list=None,
     state_dir: str | None = None,
+    cache_dir: str | None = None,
 ) -> DataFrame:
     """The report of one account (default: the first account key), measuring only its databases."""
     tables = inputs(spark, data_dir)
@@ -125,7 +133,7 @@ def account_report(
         account_key = tables.accounts.agg(F.min("account_key")).first()[0]
     accounts = tables.accounts.where(F.col("account_key") == F.lit(account_key))
     state_dir = state_dir or new_state_dir(spark, "account_report")
-    return run_report(spark, tables, params, _cache_for(spark, tables, state_dir), state_dir, accounts=accounts).report
+    return run_report(spark, tables, params, _cache_for(spark, tables, state_dir, cache_dir), state_dir, accounts=accounts).report
 
 
 def write_report_csv(
@@ -137,12 +145,13 @@ def write_report_csv(
     all_databases: bool = True,
     deny_list=None,
     state_dir: str | None = None,
+    cache_dir: str | None = None,
 ) -> DataFrame:
     """Run the consolidated report and return its CSV file read back."""
     tables = inputs(spark, data_dir)
     params = params_for(tables, as_of, start, end, all_databases, deny_list)
     state_dir = state_dir or new_state_dir(spark, "write_report_csv")
-    run = run_report(spark, tables, params, _cache_for(spark, tables, state_dir), state_dir)
+    run = run_report(spark, tables, params, _cache_for(spark, tables, state_dir, cache_dir), state_dir)
     return read_csv(spark, run.csv_path)
 
 
@@ -153,13 +162,14 @@ def measure_database_ratios(
     all_databases: bool = True,
     deny_list=None,
     state_dir: str | None = None,
+    cache_dir: str | None = None,
     batches: int = 1,
 ) -> DataFrame:
     """Measure and append ratios of in-scope uncached databases; rejects go to the state folder."""
     tables = inputs(spark, data_dir)
     params = params_for(tables, as_of, None, None, all_databases, deny_list)
     state_dir = state_dir or new_state_dir(spark, "measure_database_ratios")
-    cache = _cache_for(spark, tables, state_dir)
+    cache = _cache_for(spark, tables, state_dir, cache_dir)
     m = measure_ratios(spark, tables, params, cache, f"{state_dir}/measure", batches=batches)
     m.rejects.write.parquet(f"{state_dir}/rejected_databases")
     return m.ratios
@@ -190,6 +200,7 @@ def resume_ratio_measurement(
     all_databases: bool = True,
     deny_list=None,
     state_dir: str | None = None,
+    cache_dir: str | None = None,
     batches: int = 4,
     stop_after: int | None = 2,
 ) -> DataFrame:
@@ -203,7 +214,7 @@ def resume_ratio_measurement(
     tables = inputs(spark, data_dir)
     params = params_for(tables, as_of, None, None, all_databases, deny_list)
     state_dir = state_dir or new_state_dir(spark, "resume_ratio_measurement")
-    cache = _cache_for(spark, tables, state_dir)
+    cache = _cache_for(spark, tables, state_dir, cache_dir)
     tag = f"{state_dir}/measure"
     try:
         m = measure_ratios(spark, tables, params, cache, tag, batches=batches, stop_after=stop_after)
