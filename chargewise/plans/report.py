@@ -26,7 +26,10 @@ from chargewise.operators.scope import running_accounts, skipped_accounts
 from chargewise.operators.sizing import database_sizes, estimate_locations
 from chargewise.operators.storage import current_storage, snapshot_storage
 from chargewise.operators.scope import listed_tables
+from chargewise.functions.numeric import GB, half_up_sql
 from chargewise.plans.common import inputs, monthly_cost, params_for
+from chargewise.plans.sizing_jobs import LOCATION_ESTIMATES_SQL
+from chargewise.plans.sql_parts import COST_PREFIX_SQL
 from chargewise.plans.measure import Measurement, measure_ratios
 from chargewise.schemas import REPORT, REPORT_COLUMNS
 from chargewise.session import new_state_dir
@@ -236,3 +239,91 @@ def ratio_drift_check(
     snapshot = snapshot_storage(current_storage(tables.storage_history), params.as_of, params.unit_bytes)
     fresh = ratio_from_sizes(sizes.where(F.col("readable")), snapshot)
     return drift(cached, fresh, threshold)
+
+
+# Reference SQL (DuckDB).  User tables of the data folder are tenant_contacts and
+# sensor_readings; all databases are in scope; the cache starts as the given table.
+
+_SCOPE_TODO_SQL = """scope AS (
+  SELECT DISTINCT account_key, database_name FROM database_catalog
+  WHERE account_key IN (SELECT account_key FROM accounts)
+),
+active AS (SELECT * FROM scope WHERE account_key IN (SELECT account_key FROM snap))"""
+
+
+def _measured_sql(todo: str) -> str:
+    """Ratios of the databases in CTE ``todo`` (sizes, snapshot, status), as a CTE named ``measured``."""
+    return f"""tbl AS (
+  SELECT c.account_key, c.table_catalog AS database_name, e.table_bytes,
+         c.location IN ('tenant_contacts', 'sensor_readings') AS readable
+  FROM table_catalog c JOIN {todo} t ON t.account_key = c.account_key AND t.database_name = c.table_catalog
+  LEFT JOIN est e ON e.location = c.location
+  WHERE c.table_schema <> 'INFORMATION_SCHEMA'
+),
+sized AS (
+  SELECT t.account_key, t.database_name, coalesce(bool_and(b.readable), true) AS readable,
+         {half_up_sql('coalesce(sum(b.table_bytes), 0)', str(GB))} AS size_gb
+  FROM {todo} t LEFT JOIN tbl b USING (account_key, database_name) GROUP BY ALL
+),
+measured AS (
+  SELECT z.account_key, z.database_name, z.size_gb, s.compressed_gb,
+         CASE WHEN s.compressed_gb > 0 THEN {half_up_sql('z.size_gb * 100', 's.compressed_gb * 100')} ELSE z.size_gb END AS ratio,
+         CASE WHEN s.compressed_gb > 0 THEN 'measured' WHEN s.compressed_gb = 0 THEN 'zero_compressed' ELSE 'no_snapshot' END AS ratio_status
+  FROM sized z LEFT JOIN snap s USING (account_key, database_name)
+  WHERE z.readable AND z.database_name IN (SELECT database_name FROM database_catalog d WHERE d.account_key = z.account_key)
+)"""
+
+
+_MEASURE_PREFIX_SQL = f"""{COST_PREFIX_SQL}, {LOCATION_ESTIMATES_SQL}, {_SCOPE_TODO_SQL},
+todo AS (
+  SELECT * FROM active a
+  WHERE NOT EXISTS (SELECT 1 FROM ratio_cache r WHERE r.account_key = a.account_key AND r.database_name = a.database_name)
+),
+{_measured_sql('todo')}"""
+
+MEASURE_DATABASE_RATIOS_SQL = f"""WITH {_MEASURE_PREFIX_SQL}
+SELECT account_key, database_name, CAST(size_gb AS DOUBLE) AS size_gb, compressed_gb, CAST(ratio AS DOUBLE) AS ratio, ratio_status
+FROM measured"""
+
+RESUME_RATIO_MEASUREMENT_SQL = MEASURE_DATABASE_RATIOS_SQL
+
+REBUILD_RATIO_CACHE_SQL = f"""WITH {COST_PREFIX_SQL}, {LOCATION_ESTIMATES_SQL}, {_SCOPE_TODO_SQL},
+{_measured_sql('active')}
+SELECT account_key, database_name, CAST(size_gb AS DOUBLE) AS size_gb, compressed_gb, CAST(ratio AS DOUBLE) AS ratio, ratio_status
+FROM measured"""
+
+_REPORT_ROWS_SQL = f"""eff AS (
+  SELECT account_key, database_name, ratio FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_key, database_name ORDER BY measured_at, ratio NULLS LAST) AS rn
+    FROM ratio_cache)
+  WHERE rn = 1 AND ratio IS NOT NULL
+  UNION ALL SELECT account_key, database_name, ratio FROM measured
+),
+report AS (
+  SELECT c.report_date, c.account_id, c.customer, c.account_type, c.database_name,
+         CAST(round(e.ratio * c.avg_daily_storage_gb, 2) AS DOUBLE) AS avg_daily_uncompressed_gb,
+         c.avg_daily_storage_gb, c.spm_credits, c.int_credits, c.cost, c.account_key
+  FROM cost c JOIN eff e USING (account_key, database_name)
+)"""
+
+CONSOLIDATED_REPORT_SQL = f"""WITH {_MEASURE_PREFIX_SQL}, {_REPORT_ROWS_SQL}
+SELECT * EXCLUDE (account_key) FROM report"""
+
+WRITE_REPORT_CSV_SQL = CONSOLIDATED_REPORT_SQL
+
+ACCOUNT_REPORT_SQL = f"""WITH {_MEASURE_PREFIX_SQL}, {_REPORT_ROWS_SQL}
+SELECT * EXCLUDE (account_key) FROM report WHERE account_key = (SELECT min(account_key) FROM accounts)"""
+
+RATIO_DRIFT_CHECK_SQL = f"""WITH {COST_PREFIX_SQL}, {LOCATION_ESTIMATES_SQL},
+cached AS (
+  SELECT account_key, database_name, ratio FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_key, database_name ORDER BY measured_at, ratio NULLS LAST) AS rn
+    FROM ratio_cache)
+  WHERE rn = 1 AND ratio IS NOT NULL
+    AND (account_key, database_name) IN (SELECT (account_key, database_name) FROM database_catalog)
+),
+{_measured_sql('cached')}
+SELECT c.account_key, c.database_name, c.ratio AS cached_ratio, CAST(m.ratio AS DOUBLE) AS fresh_ratio,
+       CASE WHEN c.ratio <> 0 THEN (CAST(m.ratio AS DOUBLE) - CAST(c.ratio AS DOUBLE)) / CAST(c.ratio AS DOUBLE) END AS drift,
+       abs(CASE WHEN c.ratio <> 0 THEN (CAST(m.ratio AS DOUBLE) - CAST(c.ratio AS DOUBLE)) / CAST(c.ratio AS DOUBLE) END) > 0.2 AS drifted
+FROM cached c JOIN measured m USING (account_key, database_name)"""

@@ -15,7 +15,19 @@ from pyspark.sql import functions as F
 
 from chargewise.schemas import REPORT, REPORT_COLUMNS
 
+# Writing quotes empty strings ("") so that an empty field stays distinct from a null (left empty).
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""', "dateFormat": "yyyy-MM-dd"}
+# Reading maps an unquoted empty field to null; a quoted "" is read as a marker, then as "".
+_EMPTY_MARKER = "\u0001"
+CSV_READ_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "",
+    "emptyValue": _EMPTY_MARKER,
+    "dateFormat": "yyyy-MM-dd",
+    "multiLine": "true",
+}
 REPORT_FILE = "report.csv"
 
 
@@ -50,4 +62,12 @@ def write_csv(spark: SparkSession, report: DataFrame, folder: str, file_name: st
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a report file back with the report schema."""
-    return spark.read.schema(REPORT).options(**CSV_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST").csv(path)
+    raw = spark.read.schema(REPORT).options(**CSV_READ_OPTIONS).option("mode", "FAILFAST").csv(path)
+    return raw.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if f.dataType.typeName() == "string"
+            else F.col(f.name)
+            for f in REPORT.fields
+        ]
+    )

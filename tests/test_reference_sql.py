@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from chargewise.plans import catalog_jobs, cost_jobs, ingest, metering_jobs, runs, sizing_jobs, storage_jobs
+from chargewise.plans import catalog_jobs, cost_jobs, ingest, metering_jobs, report, runs, sizing_jobs, storage_jobs
 from chargewise.streaming import jobs as streaming_jobs
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows
@@ -69,6 +69,13 @@ CASES = [
     (streaming_jobs, "stream_hourly_account_credits", 0),
     (streaming_jobs, "stream_storage_upsert", 0),
     (streaming_jobs, "stream_credit_budget_alerts", 0),
+    (report, "measure_database_ratios", 0.02),
+    (report, "rebuild_ratio_cache", 0.02),
+    (report, "resume_ratio_measurement", 0.02),
+    (report, "ratio_drift_check", 0.02),
+    (report, "consolidated_report", 0.02),
+    (report, "account_report", 0.02),
+    (report, "write_report_csv", 0.02),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
