@@ -28,7 +28,7 @@ from chargewise.operators.scope import (
     skipped_accounts,
     uncached,
 )
-from chargewise.operators.storage import current_storage, period_storage, snapshot_storage
+from chargewise.operators.storage import current_storage, daily_storage_bytes, period_storage, snapshot_storage
 from chargewise.plans.common import inputs, params_for
 from chargewise.plans.sql_parts import (
     CURRENT_STORAGE_SQL,
@@ -173,6 +173,78 @@ def stale_cache_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ratio_refresh_candidates(
+    spark: SparkSession, data_dir: str, as_of: date | None = None, change_limit: float = 0.25
+) -> DataFrame:
+    """Cached ratios worth measuring again, with the reasons.
+
+    Cached ratios never expire, so a database that grew, shrank or gained
+    tables keeps pricing with an old ratio.  For every cached database this
+    compares its compressed storage on the first usage day on or after the day
+    the ratio was measured (the baseline) with the as-of day, counts catalog
+    tables created after the measurement, and lists why a fresh measurement
+    is due:
+
+    * ``fallback_ratio``: the entry holds the size itself, not a ratio
+      (no snapshot, or a zero compressed size, when it was measured);
+    * ``new_tables``: tables were created in the database after the measurement;
+    * ``size_changed``: storage moved by at least ``change_limit`` (relative)
+      from the baseline.
+
+    Bytes are exact sums of the current daily rows; ``change`` is null when
+    either day has no storage or the baseline is zero.  Work grows with the
+    storage feed only through one daily rollup and a join to the (small,
+    one row per database) cache.
+    """
+    t = inputs(spark, data_dir)
+    p = params_for(t, as_of)
+    cached = effective_ratios(t.ratio_cache).select(*DB_KEY, "ratio", "ratio_status", "measured_at")
+    daily = daily_storage_bytes(current_storage(t.storage_history).where(F.col("usage_date") <= F.lit(p.as_of)))
+    since = (
+        daily.join(cached.select(*DB_KEY, F.to_date("measured_at").alias("measured_on")), DB_KEY)
+        .where(F.col("usage_date") >= F.col("measured_on"))
+        .groupBy(*DB_KEY)
+        .agg(F.min(F.struct(F.col("usage_date").alias("day"), F.col("bytes").alias("bytes"))).alias("first"))
+        .select(*DB_KEY, F.col("first.day").alias("baseline_date"), F.col("first.bytes").alias("baseline_bytes"))
+    )
+    now = daily.where(F.col("usage_date") == F.lit(p.as_of)).select(*DB_KEY, F.col("bytes").alias("current_bytes"))
+    created_since = (
+        t.table_catalog.select("account_key", F.col("table_catalog").alias("database_name"), "created")
+        .join(cached.select(*DB_KEY, "measured_at"), DB_KEY)
+        .where(F.col("created") > F.col("measured_at"))
+        .groupBy(*DB_KEY)
+        .agg(F.count(F.lit(1)).alias("new_tables"))
+    )
+    change = F.when(
+        F.col("baseline_bytes") != 0,
+        (F.col("current_bytes") - F.col("baseline_bytes")).cast("double") / F.col("baseline_bytes").cast("double"),
+    )
+    rows = (
+        cached.join(since, DB_KEY, "left")
+        .join(now, DB_KEY, "left")
+        .join(created_since, DB_KEY, "left")
+        .select(
+            *DB_KEY,
+            "ratio",
+            "ratio_status",
+            "measured_at",
+            "baseline_date",
+            F.col("baseline_bytes").cast("decimal(38,0)").alias("baseline_bytes"),
+            F.col("current_bytes").cast("decimal(38,0)").alias("current_bytes"),
+            change.alias("change"),
+            F.coalesce(F.col("new_tables"), F.lit(0)).cast("long").alias("new_tables"),
+        )
+    )
+    reasons = F.array_compact(
+        F.array(
+            F.when(F.col("ratio_status").isin("no_snapshot", "zero_compressed"), F.lit("fallback_ratio")),
+            F.when(F.col("new_tables") > 0, F.lit("new_tables")),
+            F.when(F.abs(F.col("change")) >= F.lit(change_limit), F.lit("size_changed")),
+        )
+    )
+    return rows.withColumn("reasons", reasons).withColumn("refresh", F.size("reasons") > 0)
+
+
 def report_coverage(
     spark: SparkSession,
     data_dir: str,
@@ -292,6 +364,42 @@ SELECT e.account_key, e.database_name,
 FROM eff e LEFT JOIN live l USING (account_key, database_name)
 WHERE l.any_live IS NULL OR NOT l.any_live"""
 
+RATIO_REFRESH_CANDIDATES_SQL = f"""WITH {DEFAULT_PARAMS_SQL}, {CURRENT_STORAGE_SQL}, {_EFFECTIVE_SQL},
+daily AS (
+  SELECT account_key, database_name, usage_date, sum(average_database_bytes + average_failsafe_bytes) AS bytes
+  FROM cur, p WHERE usage_date <= p.as_of GROUP BY account_key, database_name, usage_date
+),
+since AS (
+  SELECT account_key, database_name, baseline_date, baseline_bytes FROM (
+    SELECT d.account_key, d.database_name, d.usage_date AS baseline_date, d.bytes AS baseline_bytes,
+           row_number() OVER (PARTITION BY d.account_key, d.database_name ORDER BY d.usage_date) AS rn
+    FROM daily d JOIN eff e USING (account_key, database_name)
+    WHERE d.usage_date >= CAST(e.measured_at AS DATE))
+  WHERE rn = 1
+),
+now AS (SELECT d.account_key, d.database_name, d.bytes AS current_bytes FROM daily d, p WHERE d.usage_date = p.as_of),
+created_since AS (
+  SELECT c.account_key, c.table_catalog AS database_name, count(*) AS new_tables
+  FROM table_catalog c JOIN eff e ON c.account_key = e.account_key AND c.table_catalog = e.database_name
+  WHERE c.created > e.measured_at GROUP BY ALL
+),
+rows AS (
+  SELECT e.account_key, e.database_name, e.ratio, e.ratio_status, e.measured_at, s.baseline_date,
+         CAST(s.baseline_bytes AS DECIMAL(38,0)) AS baseline_bytes, CAST(n.current_bytes AS DECIMAL(38,0)) AS current_bytes,
+         CASE WHEN s.baseline_bytes <> 0 THEN CAST(n.current_bytes - s.baseline_bytes AS DOUBLE) / CAST(s.baseline_bytes AS DOUBLE) END AS change,
+         coalesce(c.new_tables, 0) AS new_tables
+  FROM eff e
+  LEFT JOIN since s USING (account_key, database_name)
+  LEFT JOIN now n USING (account_key, database_name)
+  LEFT JOIN created_since c USING (account_key, database_name)
+)
+SELECT *, len(reasons) > 0 AS refresh FROM (
+  SELECT *, list_filter([
+      CASE WHEN ratio_status IN ('no_snapshot', 'zero_compressed') THEN 'fallback_ratio' END,
+      CASE WHEN new_tables > 0 THEN 'new_tables' END,
+      CASE WHEN abs(change) >= 0.25 THEN 'size_changed' END], lambda x: x IS NOT NULL) AS reasons
+  FROM rows)"""
+
 REPORT_COVERAGE_SQL = f"""WITH {DEFAULT_PARAMS_SQL}, {CURRENT_STORAGE_SQL}, {SNAPSHOT_SQL}, {PERIOD_AVERAGE_SQL}, {_SCOPE_SQL}, {_EFFECTIVE_SQL},
 keys AS (SELECT account_key, database_name FROM scope UNION SELECT account_key, database_name FROM eff),
 running AS (SELECT account_key FROM accounts WHERE account_key IN (SELECT c.account_key FROM cur c, p WHERE c.usage_date = p.as_of))

@@ -53,6 +53,7 @@ CASES = [
     (catalog_jobs, "scope_list_validation", 0),
     (catalog_jobs, "read_ratio_cache", 0),
     (catalog_jobs, "stale_cache_entries", 0),
+    (catalog_jobs, "ratio_refresh_candidates", 1e-12),
     (catalog_jobs, "report_coverage", 0),
     (runs, "resolve_report_periods", 0),
     (sizing_jobs, "table_row_counts", 0),
