@@ -53,7 +53,8 @@ def monthly_credit_forecast(spark: SparkSession, data_dir: str, min_trend_months
     points = monthly.select(
         *DB_KEY,
         F.months_between(F.col("month"), F.lit(next_month)).cast("double").alias("x"),
-        (F.coalesce(F.col("spm"), F.lit(0)) + F.coalesce(F.col("int"), F.lit(0))).cast("double").alias("y"),
+        # Each class as double before adding: a sum of two decimal(38,9) would drop a decimal place.
+        (F.coalesce(F.col("spm").cast("double"), F.lit(0.0)) + F.coalesce(F.col("int").cast("double"), F.lit(0.0))).alias("y"),
     )
     fit = points.groupBy(*DB_KEY).agg(
         F.count(F.lit(1)).alias("months"),
