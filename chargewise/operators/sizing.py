@@ -3,9 +3,11 @@
 A table's size is its mean row-text length over a sample times its exact
 row count.  Each distinct location is sized once, however many catalog
 entries share it.  Every table needs its own scan (schemas differ), so each
-location becomes a small plan that reduces to one row; the plans of a batch
-of locations are unioned into one job, and only the location strings are
-ever collected on the driver.
+location becomes a small plan that reduces to one row; the plans of up to
+``LOCATIONS_PER_JOB`` locations are unioned into one job, so no plan grows
+with the catalog, and only the location strings are ever collected on the
+driver.  More locations are sized chunk by chunk into a folder in shared
+storage and read back as one table.
 
 The repeatable sample is the first ``n`` rows in ascending order of all
 columns.  Spark plans ``orderBy(...).limit(n)`` as a per-partition top-n
@@ -24,9 +26,12 @@ from pyspark.sql.types import MapType, StructType, VariantType
 from chargewise.functions.numeric import GB, round_quotient
 from chargewise.functions.rowtext import row_text_length
 from chargewise.schemas import LOCATION_SIZES
+from chargewise.session import new_state_dir
 from chargewise.sources.user_tables import open_user_table
 
 SAMPLE_ROWS = 1000
+# Locations sized by one Spark job: bounds the size of each unioned plan.
+LOCATIONS_PER_JOB = 200
 # Row budget of the random-sample estimate; tables up to this size are read whole.
 RANDOM_SAMPLE_TARGET = 20000
 DB_KEY = ["account_key", "database_name"]
@@ -83,10 +88,32 @@ def _unreadable_rows(spark: SparkSession, failures: dict[str, str]) -> DataFrame
     return spark.createDataFrame(rows, LOCATION_SIZES)
 
 
-def location_sizes(spark: SparkSession, data_dir: str, locations: Iterable[str], n: int = SAMPLE_ROWS) -> DataFrame:
-    """One row per location: readable, total_rows, sample_rows, sample_chars (lazy)."""
+def location_chunks(locations: Iterable[str], size: int = LOCATIONS_PER_JOB) -> list[list[str]]:
+    """Distinct locations in sorted order, cut into lists of at most ``size``."""
+    ordered = sorted(set(locations))
+    return [ordered[i : i + size] for i in range(0, len(ordered), size)]
+
+
+def location_sizes(
+    spark: SparkSession, data_dir: str, locations: Iterable[str], n: int = SAMPLE_ROWS, per_job: int = LOCATIONS_PER_JOB
+) -> DataFrame:
+    """One row per location: readable, total_rows, sample_rows, sample_chars.
+
+    Up to ``per_job`` locations give one lazy plan; more are sized one chunk
+    per job into a fresh folder below the checkpoint root, which is returned.
+    """
+    chunks = location_chunks(locations, per_job)
+    if len(chunks) <= 1:
+        return _chunk_sizes(spark, data_dir, chunks[0] if chunks else [], n)
+    folder = new_state_dir(spark, "location_sizes")
+    for chunk in chunks:
+        _chunk_sizes(spark, data_dir, chunk, n).write.mode("append").parquet(folder)
+    return spark.read.schema(LOCATION_SIZES).parquet(folder)
+
+
+def _chunk_sizes(spark: SparkSession, data_dir: str, locations: list[str], n: int) -> DataFrame:
     branches, failures = [], {}
-    for location in sorted(set(locations)):
+    for location in locations:
         df, reason = open_user_table(spark, data_dir, location)
         if df is None:
             failures[location] = reason

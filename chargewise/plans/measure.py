@@ -8,7 +8,8 @@ The run is split so that an interruption at any point can be resumed:
 2. *Batches*: databases are split into hash buckets of whole databases.  For
    each bucket, the table locations not yet sized are sized (each location
    once per run, whatever bucket needs it first) and appended to a location
-   table; then the bucket's ratios are appended to the cache in one job.
+   table, at most a fixed number of locations per job; then the bucket's
+   ratios are appended to the cache in one job.
 3. A restart with the same state folder reuses the plan and the sized
    locations, and the cache append skips keys already saved, so no database
    is measured twice and no partial database is ever saved.
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from chargewise.operators.ratios import ratio_from_sizes, unreadable_databases
 from chargewise.operators.scope import scope_tables, select_scope, uncached
-from chargewise.operators.sizing import database_sizes, distinct_locations, location_sizes, with_table_bytes
+from chargewise.operators.sizing import database_sizes, distinct_locations, location_chunks, location_sizes, with_table_bytes
 from chargewise.operators.storage import current_storage, snapshot_storage
 from chargewise.schemas import LOCATION_SIZES
 from chargewise.settings import ReportParams
@@ -83,8 +84,8 @@ def measure_ratios(
         if needed and path_exists(spark, sizes_dir):
             known = {r["location"] for r in spark.read.schema(LOCATION_SIZES).parquet(sizes_dir).select("location").collect()}
             needed -= known
-        if needed:
-            location_sizes(spark, tables.data_dir, needed).write.mode("append").parquet(sizes_dir)
+        for chunk in location_chunks(needed):
+            location_sizes(spark, tables.data_dir, chunk).write.mode("append").parquet(sizes_dir)
         estimates = with_table_bytes(
             spark.read.schema(LOCATION_SIZES).parquet(sizes_dir)
             if path_exists(spark, sizes_dir)
