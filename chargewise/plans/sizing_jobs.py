@@ -17,12 +17,14 @@ from chargewise.operators.sizing import (
     distinct_locations,
     estimate_locations,
     first_rows,
+    location_chunks,
     location_sizes,
 )
 from chargewise.operators.storage import current_storage
 from chargewise.functions.numeric import GB, half_up_sql
 from chargewise.plans.common import inputs, params_for
 from chargewise.plans.sql_parts import DEFAULT_PARAMS_SQL
+from chargewise.session import new_state_dir
 from chargewise.sources.user_tables import open_user_table
 
 DB_KEY = ["account_key", "database_name"]
@@ -106,6 +108,23 @@ def sampled_table_size_estimate(
         r["location"]: r["total_rows"]
         for r in location_sizes(spark, data_dir, distinct_locations(t.table_catalog), n=0).where(F.col("readable")).collect()
     }
+    chunks = location_chunks(counts)
+    folder = new_state_dir(spark, "sampled_table_size_estimate") if len(chunks) > 1 else None
+    out = None
+    for chunk in chunks:
+        part = _sampled_chunk(spark, data_dir, {loc: counts[loc] for loc in chunk}, target_rows, seed)
+        if folder is None:
+            out = part
+        else:
+            part.write.mode("append").parquet(folder)
+    if folder is not None:
+        return spark.read.parquet(folder)
+    if out is None:
+        return spark.createDataFrame([], "location string, total_rows long, table_bytes double")
+    return out
+
+
+def _sampled_chunk(spark: SparkSession, data_dir: str, counts: dict, target_rows: int, seed: int) -> DataFrame:
     parts = []
     for location, total in sorted(counts.items()):
         df, _ = open_user_table(spark, data_dir, location)
@@ -120,8 +139,6 @@ def sampled_table_size_estimate(
                 F.when(F.col("n") > 0, F.col("chars").cast("double") * F.lit(float(total or 0)) / F.col("n")).alias("table_bytes"),
             )
         )
-    if not parts:
-        return spark.createDataFrame([], "location string, total_rows long, table_bytes double")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
