@@ -23,7 +23,7 @@ from chargewise.functions.naming import (
     database_of_warehouse,
     warehouse_name_for,
 )
-from chargewise.functions.numeric import round_money
+from chargewise.functions.numeric import round_money, round_quotient
 
 DB_KEY = ["account_key", "database_name"]
 def zero_money():
@@ -142,8 +142,6 @@ def costs_for_periods(
     days, so every period's figures equal those of a single-period run.
     ``periods`` has ``period_id, start, end, as_of`` (one row per period).
     """
-    from chargewise.functions.numeric import round_quotient
-
     days = period_days(periods).withColumnRenamed("day", "pday")
     by = ("period_id",)
     averages = (
