@@ -132,3 +132,32 @@ def test_row_text_nested_types(spark):
     )
     text = df.select(rowtext.row_text(df.schema).alias("t")).first()["t"]
     assert text == '[["a",null],{"k":1},{"a":1,"b":"x"},"7u7u"]'
+
+
+def _half_up(num: int, den: int) -> Decimal:
+    from decimal import ROUND_HALF_UP, localcontext
+
+    with localcontext() as ctx:
+        ctx.prec = 80
+        return (Decimal(num) / Decimal(den)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+
+
+def test_round_quotient_matches_decimal_half_up(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # Quotients inside the decimal(18,2) result (below 10**16 in magnitude); beyond it ANSI mode raises.
+    pairs = st.integers(1, 2**40).flatmap(
+        lambda den: st.tuples(st.integers(-min(2**62, den * 10**15), min(2**62, den * 10**15)), st.just(den))
+    )
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.lists(pairs, min_size=1, max_size=40))
+    def check(batch):
+        rows = spark.createDataFrame(batch, "num long, den long").select(
+            "num", "den", numeric.round_quotient(F.col("num"), F.col("den")).alias("v")
+        )
+        for r in rows.collect():
+            assert r["v"] == _half_up(r["num"], r["den"]), (r["num"], r["den"])
+
+    check()
