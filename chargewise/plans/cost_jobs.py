@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+import calendar
 from datetime import date, timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargewise.functions.naming import billed_class_of_warehouse, database_of_warehouse, warehouse_class
-from chargewise.functions.numeric import round_money
+from chargewise.functions.numeric import round_money, round_quotient
 from chargewise.operators.cost import attribute_credits as attach_credits
 from chargewise.operators.cost import costs_for_periods
-from chargewise.operators.metering import daily_warehouse_credits, distinct_intervals, warehouse_credits
+from chargewise.operators.metering import daily_warehouse_credits, distinct_intervals, in_period, warehouse_credits
 from chargewise.operators.storage import current_storage, daily_storage_bytes, period_storage, usage_span
 from chargewise.functions.numeric import GB, half_up_sql
 from chargewise.plans.common import inputs, monthly_cost, params_for
 from chargewise.plans.sql_parts import (
     COST_PREFIX_SQL,
     CURRENT_STORAGE_SQL,
+    DEFAULT_PARAMS_SQL,
     DISTINCT_METERING_SQL,
     account_type_sql,
     customer_sql,
@@ -166,6 +169,55 @@ def monthly_customer_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.select(*DB_KEY, "month", credits("has_spm", "spm").alias("spm_credits"), credits("has_int", "int").alias("int_credits"))
 
 
+def credit_run_rate(spark: SparkSession, data_dir: str, as_of: date | None = None, over_run: float = 0.2) -> DataFrame:
+    """Month-to-date SPM + INT credits of each catalog database, projected to the month's end.
+
+    The projection is the month-to-date total scaled by days in the month over
+    days elapsed (through ``as_of``, by default the last usage day loaded),
+    rounded half up; ``over_run`` flags databases projected above the previous
+    full month by more than that share, so a team can act before month end.
+    Both months come from one scan of the metering feed, filtered at the
+    scan to the two months, deduplicated, and summed per database name.
+    """
+    t = inputs(spark, data_dir)
+    p = params_for(t, as_of)
+    month = p.as_of.replace(day=1)
+    previous = (month - timedelta(days=1)).replace(day=1)
+    elapsed = p.as_of.day
+    days = calendar.monthrange(month.year, month.month)[1]
+    rows = distinct_intervals(t.warehouse_metering.where(in_period(previous, p.as_of)))
+    billed = rows.where(billed_class_of_warehouse(F.col("warehouse_name")).isNotNull())
+    this_month = F.col("start_time") >= F.lit(month).cast("timestamp_ntz")
+    per_db = (
+        billed.groupBy("account_key", database_of_warehouse(F.col("warehouse_name")).alias("database_name"))
+        .agg(
+            F.sum(F.when(this_month, F.col("credits_used"))).alias("mtd"),
+            F.sum(F.when(~this_month, F.col("credits_used"))).alias("prev"),
+        )
+        .join(t.database_catalog.select(*DB_KEY).distinct(), DB_KEY, "left_semi")
+    )
+    zero = F.lit(0).cast("decimal(18,2)")
+    nanos = (F.coalesce(F.col("mtd"), F.lit(0)).cast("decimal(30,9)") * F.lit(10**9).cast("decimal(10,0)")).cast("decimal(30,0)")
+    projected = round_quotient(nanos * F.lit(days), elapsed * 10**9)
+    out = per_db.select(
+        *DB_KEY,
+        F.lit(month).alias("month"),
+        F.lit(elapsed).alias("days_elapsed"),
+        F.lit(days).alias("days_in_month"),
+        F.coalesce(round_money(F.col("mtd")), zero).alias("mtd_credits"),
+        projected.alias("projected_credits"),
+        F.coalesce(round_money(F.col("prev")), zero).alias("previous_month_credits"),
+    )
+    prev = F.col("previous_month_credits")
+    return out.withColumn(
+        "change",
+        F.when(prev != 0, (F.col("projected_credits") - prev).cast("double") / prev.cast("double")),
+    ).withColumn(
+        "over_run",
+        (prev > 0) & (F.col("projected_credits") > prev * F.lit(Decimal(str(1 + over_run)))),
+    )
+
+
 def _rollups(t) -> tuple[DataFrame, DataFrame]:
     return daily_storage_bytes(current_storage(t.storage_history)), daily_warehouse_credits(t.warehouse_metering)
 
@@ -378,3 +430,30 @@ SELECT account_key, database_name, month, cost, prev_cost, CAST(cost - prev_cost
        CASE WHEN prev_cost <> 0 THEN CAST(cost AS DOUBLE) / CAST(prev_cost AS DOUBLE) END AS ratio,
        CASE WHEN prev_cost <> 0 THEN CAST(cost AS DOUBLE) / CAST(prev_cost AS DOUBLE) END > 1.5 AS flagged
 FROM l"""
+
+CREDIT_RUN_RATE_SQL = f"""WITH {DEFAULT_PARAMS_SQL},
+b AS (SELECT as_of, CAST(date_trunc('month', as_of) AS DATE) AS m,
+             CAST(date_trunc('month', as_of) - INTERVAL 1 MONTH AS DATE) AS pm,
+             dayofmonth(as_of) AS elapsed, dayofmonth(last_day(as_of)) AS days FROM p),
+dm AS (SELECT DISTINCT w.* FROM warehouse_metering w, b
+       WHERE w.start_time >= CAST(b.pm AS TIMESTAMP) AND w.start_time < CAST(b.as_of + 1 AS TIMESTAMP)),
+names AS (SELECT DISTINCT account_key, database_name FROM database_catalog),
+per_db AS (
+  SELECT n.account_key, n.database_name,
+         sum(CASE WHEN d.start_time >= CAST(b.m AS TIMESTAMP) THEN d.credits_used END) AS mtd,
+         sum(CASE WHEN d.start_time < CAST(b.m AS TIMESTAMP) THEN d.credits_used END) AS prev
+  FROM names n JOIN dm d ON d.account_key = n.account_key
+   AND d.warehouse_name IN ({warehouse_name_sql('n.database_name', 'SPM')}, {warehouse_name_sql('n.database_name', 'INT')}), b
+  GROUP BY ALL
+),
+r AS (
+  SELECT d.account_key, d.database_name, b.m AS month, b.elapsed AS days_elapsed, b.days AS days_in_month,
+         coalesce(CAST(round(d.mtd, 2) AS DECIMAL(18,2)), 0.00) AS mtd_credits,
+         {half_up_sql('CAST(coalesce(d.mtd, 0) * 1000000000 AS HUGEINT) * b.days', 'b.elapsed * 1000000000')} AS projected_credits,
+         coalesce(CAST(round(d.prev, 2) AS DECIMAL(18,2)), 0.00) AS previous_month_credits
+  FROM per_db d, b
+)
+SELECT *, CASE WHEN previous_month_credits <> 0
+               THEN CAST(projected_credits - previous_month_credits AS DOUBLE) / CAST(previous_month_credits AS DOUBLE) END AS change,
+       previous_month_credits > 0 AND projected_credits > previous_month_credits * 1.2 AS over_run
+FROM r"""

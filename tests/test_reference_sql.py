@@ -40,6 +40,7 @@ CASES = [
     (cost_jobs, "cost_rollup", 0),
     (cost_jobs, "top_costly_databases", 0),
     (cost_jobs, "monthly_customer_credits", 0),
+    (cost_jobs, "credit_run_rate", 1e-12),
     (cost_jobs, "weekly_cost_history", 0),
     (cost_jobs, "cost_month_over_month", 1e-9),
     (catalog_jobs, "database_name_parts", 0),
@@ -90,3 +91,16 @@ def test_matches_reference_sql(spark, module, name, rel, folder):
         pytest.skip(f"{folder} not present")
     sql = getattr(module, f"{name.upper()}_SQL")
     assert_same_rows(getattr(module, name)(spark, data_dir), data_dir, sql, rel=rel or 1e-12, abs_tol=0 if rel == 0 else 1e-9)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_credit_run_rate_mid_month(spark, folder):
+    from datetime import date
+
+    from chargewise.plans.sql_parts import DEFAULT_PARAMS_SQL
+
+    data_dir = os.path.join(data_root(), folder)
+    sql = cost_jobs.CREDIT_RUN_RATE_SQL.replace(DEFAULT_PARAMS_SQL, "p AS (SELECT DATE '2026-06-17' AS as_of)")
+    got = cost_jobs.credit_run_rate(spark, data_dir, as_of=date(2026, 6, 17))
+    assert got.where("projected_credits <> mtd_credits").count() > 0
+    assert_same_rows(got, data_dir, sql, rel=1e-12, abs_tol=0)
