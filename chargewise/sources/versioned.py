@@ -13,7 +13,10 @@ from __future__ import annotations
 
 import uuid
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 COMMIT_MARKER = "_COMMITTED"
@@ -51,6 +54,11 @@ class VersionedTable:
         current = self._current()
         return None if current is None else current[0]
 
+    def current_data_path(self) -> str | None:
+        """Folder of the current version's rows, or None before the first commit."""
+        current = self._current()
+        return None if current is None else f"{current[1]}/data"
+
     def read(self) -> DataFrame:
         """The current version's rows (empty before the first commit)."""
         current = self._current()
@@ -82,3 +90,53 @@ class VersionedTable:
         marker, fs = self._hadoop(f"{folder}/{COMMIT_MARKER}")
         fs.create(marker, False).close()
         return version
+
+
+class MonthlyVersionedTable:
+    """A table split by calendar month of a date column; each month is a :class:`VersionedTable`.
+
+    A merge rewrites only the months its rows fall in, so its cost follows the
+    batch rather than the whole table, and a restatement of an old day
+    rewrites that day's month alone.  Each month's version records the last
+    batch merged into it, so a replayed batch skips months it already
+    reached and finishes the rest.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, date_column: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.date_column = date_column
+
+    def _month(self):
+        return F.coalesce(F.date_format(F.col(self.date_column), "yyyy-MM"), F.lit("none"))
+
+    def _table(self, month: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.path}/month={month}", self.schema)
+
+    def months(self) -> list[str]:
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return []
+        names = [status.getPath().getName() for status in fs.listStatus(root)]
+        return sorted(name.split("=", 1)[1] for name in names if name.startswith("month="))
+
+    def read(self) -> DataFrame:
+        """Current rows of every month (empty before the first merge)."""
+        paths = [p for p in (self._table(m).current_data_path() for m in self.months()) if p]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
+        """Fold ``batch`` into each month it touches: ``combine(current rows + batch rows)``."""
+        tagged = batch.select(*[f.name for f in self.schema.fields]).withColumn("_month", self._month())
+        for month in sorted(r["_month"] for r in tagged.select("_month").distinct().collect()):
+            table = self._table(month)
+            done = table.meta().get("batch_id")
+            if done is not None and int(done) >= batch_id:
+                continue
+            rows = tagged.where(F.col("_month") == F.lit(month)).drop("_month")
+            table.commit(combine(table.read().unionByName(rows)), {"batch_id": batch_id})
