@@ -123,6 +123,15 @@ class MonthlyVersionedTable:
         names = [status.getPath().getName() for status in fs.listStatus(root)]
         return sorted(name.split("=", 1)[1] for name in names if name.startswith("month="))
 
+    def batch_ids(self) -> dict[str, int]:
+        """The last batch id merged into each month that has one."""
+        ids = {}
+        for month in self.months():
+            done = self._table(month).meta().get("batch_id")
+            if done is not None:
+                ids[month] = int(done)
+        return ids
+
     def read(self) -> DataFrame:
         """Current rows of every month (empty before the first merge)."""
         paths = [p for p in (self._table(m).current_data_path() for m in self.months()) if p]

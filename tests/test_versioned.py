@@ -37,3 +37,14 @@ def test_merge_rewrites_only_touched_months_and_replays_are_skipped(spark):
     expected = sorted(tuple(r) for r in current_storage(_rows(spark, first + restated)).select(*[f.name for f in STORAGE_HISTORY.fields]).collect())
     assert got == expected
     assert ("A", 1, "DB", date(2024, 2, 5), 25, 1, datetime(2024, 3, 1)) in got
+
+
+def test_incremental_totals_ignore_the_split_and_reruns(spark, sf0001):
+    from chargewise.plans.ingest import incremental_credit_totals
+
+    state = new_state_dir(spark, "test-totals")
+    split = sorted(tuple(r) for r in incremental_credit_totals(spark, sf0001, state_dir=state, runs=5).collect())
+    again = sorted(tuple(r) for r in incremental_credit_totals(spark, sf0001, state_dir=state, runs=5).collect())
+    whole = sorted(tuple(r) for r in incremental_credit_totals(spark, sf0001, runs=1).collect())
+    assert split == again == whole
+    assert len(whole) > 0
