@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargewise.llm.tables import SPACES, read_corpus_table
+from chargewise.llm.tables import read_corpus_table
 
 SYMBOLS = "#*$%&|<>"
 
@@ -18,7 +18,7 @@ RULES = {
     "few_words": "n_words < 50",
     "repeated_words": "100 * n_repeat_words > 50 * n_words",
     "symbols": "10 * n_symbols > 3 * n_words",
-    "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
+    "repeated_lines": "10 * n_dup_lines > 7 * n_lines",
     "capitals": "2 * n_capitals > word_chars",
     "long_words": "word_chars > 20 * n_words",
 }
@@ -39,34 +39,37 @@ def rule_mask(rules) -> int:
 def _repeated_words(words: Column) -> Column:
     """Words that lie in a run of three words found at least twice in the text.
 
-    The runs' hashes are sorted with their places, so equal runs are neighbours;
-    the places found again are sorted once more, and each adds the words that
-    the next one doesn't cover.
+    Each run is one integer, its hash with its place in the lowest bits.  Once
+    they are sorted, equal runs are neighbours; the places found again are sorted
+    once more, and each adds the words that the next one doesn't cover.  Plain
+    integers sort several times faster than pairs; a text of 20,000 words leaves
+    49 bits to the hash.
     """
-    hashed = F.transform(
-        F.when(F.size(words) >= 3, F.sequence(F.lit(1), F.size(words) - 2)).otherwise(F.array().cast("array<int>")),
-        lambda i: F.struct(
-            F.xxhash64(F.get(words, i - 1), F.get(words, i), F.get(words, i + 1)).alias("run"), i.alias("place")
-        ),
-    )
+    n_runs = F.size(words) - 2
 
-    def again(runs: Column) -> Column:
-        def twin(run: Column, i: Column) -> Column:
-            near = lambda j: F.coalesce(F.get(runs, j)["run"] == run["run"], F.lit(False))
-            return near(i - 1) | near(i + 1)
+    def repeated(size: Column) -> Column:
+        """``size``: the power of two above the largest place."""
+        runs = F.transform(
+            F.sequence(F.lit(1), n_runs),
+            lambda i: F.xxhash64(F.get(words, i - 1), F.get(words, i), F.get(words, i + 1)).bitwiseAND(-size).bitwiseOR(i),
+        )
+        return _once(F.sort_array(runs), lambda found: _covered(F.array_compact(F.zip_with(
+            found, F.slice(found, 2, n_runs), lambda a, b: F.when(a.bitwiseXOR(b).between(F.lit(0), size - 1), F.array(a, b))
+        )), size))
 
-        return F.array_sort(F.transform(F.filter(runs, twin), lambda run: run["place"]))
+    size = F.pow(F.lit(2.0), F.floor(F.log2(n_runs.cast("double"))) + 1).cast("long")
+    return F.when(n_runs >= 2, _once(size, repeated)).otherwise(F.lit(0))
 
-    def covered(places: Column) -> Column:
-        return F.aggregate(
-            places,
-            F.struct(F.lit(0).alias("words"), F.lit(-3).alias("last")),
-            lambda seen, place: F.struct(
-                (seen["words"] + F.least(F.lit(3), place - seen["last"])).alias("words"), place.alias("last")
-            ),
-        )["words"]
 
-    return _once(_once(F.sort_array(hashed), again), covered)
+def _covered(pairs: Column, size: Column) -> Column:
+    """Words covered by runs of three words that start at the places in ``pairs``."""
+    places = F.array_sort(F.array_distinct(F.transform(F.flatten(pairs), lambda run: run.bitwiseAND(size - 1).cast("int"))))
+    start = F.struct(F.lit(0).alias("words"), F.lit(-3).alias("last"))
+    return F.aggregate(
+        places,
+        start,
+        lambda seen, place: F.struct((seen["words"] + F.least(F.lit(3), place - seen["last"])).alias("words"), place.alias("last")),
+    )["words"]
 
 
 def _once(value: Column, use) -> Column:
@@ -81,7 +84,6 @@ def measure_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     inside ``doc``, so their names can't clash with the measurements.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    bare = F.translate(text, SPACES, "")
     cut = F.expr(f"trim(BOTH ' \\t\\n\\u000b\\f\\r' FROM coalesce(`{text_col}`, ''))")
     words = F.when(cut == "", F.array().cast("array<string>")).otherwise(F.split(cut, r"[ \t\n\x0B\f\r]+"))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t\n\x0B\f\r]"))
@@ -99,7 +101,7 @@ def measure_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
         F.struct("*").alias("doc"),
         counts.alias("counts"),
         line_counts.alias("line_counts"),
-        F.length(bare).cast("long").alias("word_chars"),
+        (F.length(text) - F.regexp_count(text, F.lit(r"[ \t\n\x0B\f\r]"))).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.regexp_count(text, F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
     ).select("doc", "counts.*", "line_counts.*", "word_chars", "n_symbols", "n_capitals")
