@@ -2,19 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargewise.llm.bit_filter import bitmaps, bits_for, with_bit
 from chargewise.llm.tables import SPACES, read_corpus_table
 
-#: Bits of the filter per row, up to a size that every executor can hold.  Past
-#: that size more unique rows are shuffled needlessly; the result stays exact.
-BITS_PER_ROW = 16
-MOST_BITS = 1 << 29  # 64 MB
-_CHUNK = 32768  # bits of one bitmap of bitmap_construct_agg
-
 
 def _slots(digest: Column, bits: int) -> list[Column]:
     """Two places in the filter, from two parts of the digest."""
@@ -22,25 +15,16 @@ def _slots(digest: Column, bits: int) -> list[Column]:
     return [part(1), part(13)]
 
 
-def _repeated_slots(digests: DataFrame, bits: int) -> DataFrame:
-    """First pass: bitmaps of the places that at least two rows hit (at most ``bits / 8`` bytes)."""
-    hits = digests.select(F.explode(F.array(*_slots(F.col("digest"), bits))).alias("slot"))
-    often = hits.groupBy("slot").agg(F.count("*").alias("n")).where("n > 1")
-    return often.groupBy((F.col("slot") / _CHUNK).cast("long").alias("chunk")).agg(
-        F.expr(f"bitmap_construct_agg(slot % {_CHUNK})").alias("bitmap")
-    )
+def _flag_repeats(rows: DataFrame, bits: int) -> DataFrame:
+    """Two passes over ``digest``: set the bits that at least two rows hit, then look every row up.
 
-
-def _flag_repeats(rows: DataFrame, bitmaps: DataFrame, bits: int) -> DataFrame:
-    """Second pass: ``may_repeat`` for each row, by looking its digest up in the broadcast filter."""
-    hit = F.lit(True)
+    The first pass shuffles counts of bits only, the second nothing.
+    """
+    hits = rows.select(F.explode(F.array(*_slots(F.col("digest"), bits))).alias("slot"))
+    often = bitmaps(hits.groupBy("slot").agg(F.count("*").alias("n")).where("n > 1"))
     for i, slot in enumerate(_slots(F.col("digest"), bits)):
-        part = F.broadcast(bitmaps.select(F.col("chunk").alias(f"chunk_{i}"), F.col("bitmap").alias(f"bitmap_{i}")))
-        rows = rows.join(part, (slot / _CHUNK).cast("long") == F.col(f"chunk_{i}"), "left")
-        place = slot % _CHUNK
-        byte = F.conv(F.hex(F.substring(F.col(f"bitmap_{i}"), (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-        hit = hit & F.coalesce(byte.bitwiseAND(F.pow(F.lit(2), place % 8).cast("int")) != 0, F.lit(False))
-    return rows.select("doc", "digest", hit.alias("may_repeat"))
+        rows = with_bit(rows, slot, often, f"hit_{i}")
+    return rows.select("doc", "digest", (F.col("hit_0") & F.col("hit_1")).alias("may_repeat"))
 
 
 def mark_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -53,9 +37,7 @@ def mark_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id")
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.struct("*").alias("doc"), F.sha2(F.translate(text, SPACES, ""), 256).alias("digest"))
-    bits = 1 << max(15, math.ceil(math.log2(BITS_PER_ROW * max(docs.count(), 1))))
-    bits = min(bits, MOST_BITS)
-    flagged = _flag_repeats(rows, _repeated_slots(rows, bits), bits)
+    flagged = _flag_repeats(rows, bits_for(docs.count()))
     row_id, length = F.col(f"doc.{id_col}"), F.length(F.coalesce(F.col(f"doc.{text_col}"), F.lit("")))
     rank = F.struct((-length).alias("length"), row_id.isNull().alias("unnamed"), row_id.alias("id"))
 

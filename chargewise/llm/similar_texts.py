@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargewise.llm.bit_filter import keep_listed
 from chargewise.llm.tables import connected_groups, read_corpus_table, stored
 from chargewise.llm.words import find_words, mix, shingles, text_blocks
 
@@ -161,7 +162,8 @@ def similar_groups(docs: DataFrame, text_col: str = "text", id_col: str = "doc_i
     sets = stored(usable.groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")), "text-sets")
     keys = sets.select(F.col("first_id").alias("doc_id"), F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-    agree = keys.join(shared.select("band", "least"), "band").where("doc_id > least").select(F.col("doc_id").alias("a"), F.col("least").alias("b"))
+    shared = stored(shared.select("band", "least"), "shared-bands")
+    agree = keep_listed(keys, "band", shared).join(shared, "band").where("doc_id > least").select(F.col("doc_id").alias("a"), F.col("least").alias("b"))
     near = stored(connected_groups(agree), "neighbourhoods")
 
     # Large neighbourhoods are cut into blocks, and a cell compares each pair of blocks.
@@ -171,7 +173,9 @@ def similar_groups(docs: DataFrame, text_col: str = "text", id_col: str = "doc_i
         F.col("node").alias("doc_id"), "root", block.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     )
     cells = cells.select("doc_id", F.struct("root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).alias("cell"))
-    links = compare_neighbourhoods(named.join(cells, "doc_id").select("cell", "doc_id", "text"))
+    cells = stored(cells, "cells")
+    texts = keep_listed(named, "doc_id", cells.select("doc_id")).join(cells, "doc_id")
+    links = compare_neighbourhoods(texts.select("cell", "doc_id", "text"))
 
     same = usable.join(sets.select("set_key", "first_id"), "set_key").where("doc_id > first_id")
     same = same.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
