@@ -70,7 +70,7 @@ def billed_class_of_warehouse(warehouse_name) -> Column:
 
 
 def _capitalised(part: Column) -> Column:
-    return F.concat(F.upper(F.substring(part, 1, 1)), F.lower(F.substring(part, 2, 1 << 20)))
+    return F.concat(F.upper(F.substring(part, 1, 1)), F.lower(F.substring(part, F.lit(2), F.length(part))))
 
 
 def account_environment(account_key) -> Column:

@@ -19,6 +19,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType, VariantType
@@ -99,15 +101,21 @@ def location_sizes(
 ) -> DataFrame:
     """One row per location: readable, total_rows, sample_rows, sample_chars.
 
-    Up to ``per_job`` locations give one lazy plan; more are sized one chunk
-    per job into a fresh folder below the checkpoint root, which is returned.
+    Locations are sized ``per_job`` at a time into a fresh folder below the
+    checkpoint root.  If a job fails on a table that opens but can't be read,
+    its locations are sized one by one and the bad ones become unreadable rows.
     """
-    chunks = location_chunks(locations, per_job)
-    if len(chunks) <= 1:
-        return _chunk_sizes(spark, data_dir, chunks[0] if chunks else [], n)
     folder = new_state_dir(spark, "location_sizes")
-    for chunk in chunks:
-        _chunk_sizes(spark, data_dir, chunk, n).write.mode("append").parquet(folder)
+    for chunk in location_chunks(locations, per_job) or [[]]:
+        try:
+            _chunk_sizes(spark, data_dir, chunk, n).write.mode("append").parquet(folder)
+        except (PySparkException, Py4JJavaError):
+            for location in chunk:
+                try:
+                    _chunk_sizes(spark, data_dir, [location], n).write.mode("append").parquet(folder)
+                except (PySparkException, Py4JJavaError) as error:
+                    reason = f"read_failed: {type(error).__name__}"
+                    _unreadable_rows(spark, {location: reason}).write.mode("append").parquet(folder)
     return spark.read.schema(LOCATION_SIZES).parquet(folder)
 
 

@@ -14,6 +14,7 @@ from chargewise.operators.metering import daily_warehouse_credits
 from chargewise.operators.storage import current_storage, daily_storage_bytes
 from chargewise.plans.common import inputs
 from chargewise.plans.cost_jobs import _monthly_class_credits
+from chargewise.session import new_state_dir
 
 DB_KEY = ["account_key", "database_name"]
 
@@ -31,7 +32,8 @@ def monthly_credit_forecast(spark: SparkSession, data_dir: str, min_trend_months
 
     With at least ``min_trend_months`` months the forecast extends the
     least-squares line through the monthly totals (never below zero);
-    otherwise it is the mean month.  Moments are aggregated per database in
+    otherwise it is the mean month.  Months without metering after the first
+    metered one count as zero, so stopped customers fade out.  Moments are aggregated per database in
     one grouped pass.
     """
     t = inputs(spark, data_dir)
@@ -56,12 +58,15 @@ def monthly_credit_forecast(spark: SparkSession, data_dir: str, min_trend_months
         # Each class as double before adding: a sum of two decimal(38,9) would drop a decimal place.
         (F.coalesce(F.col("spm").cast("double"), F.lit(0.0)) + F.coalesce(F.col("int").cast("double"), F.lit(0.0))).alias("y"),
     )
-    fit = points.groupBy(*DB_KEY).agg(
-        F.count(F.lit(1)).alias("months"),
-        F.avg("y").alias("mean_credits"),
-        F.avg("x").alias("mx"),
-        F.covar_pop("x", "y").alias("cxy"),
-        F.var_pop("x").alias("vx"),
+    # Months from the first metered one to the last full one have x = -n, ..., -1; those without rows add no credits.
+    n = F.col("months")
+    fit = (
+        points.groupBy(*DB_KEY)
+        .agg((-F.min("x")).cast("long").alias("months"), F.sum("y").alias("sy"), F.sum(F.col("x") * F.col("y")).alias("sxy"))
+        .withColumn("mean_credits", F.col("sy") / n)
+        .withColumn("mx", -(n + 1) / 2)
+        .withColumn("cxy", F.col("sxy") / n - F.col("mx") * F.col("mean_credits"))
+        .withColumn("vx", (n * n - 1) / 12)
     )
     trend = (F.col("months") >= min_trend_months) & (F.col("vx") > 0)
     slope = F.when(trend, F.col("cxy") / F.col("vx"))
@@ -99,7 +104,7 @@ def usage_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.join(credits, DB_KEY, "left").select(
         *DB_KEY,
         F.coalesce(F.col("avg_storage_gb"), F.lit(0.0)).alias("avg_storage_gb"),
-        F.least(F.greatest(growth, F.lit(-1.0)), F.lit(10.0)).alias("storage_growth"),
+        growth.alias("storage_growth"),
         (F.coalesce(F.col("total_credits"), F.lit(0.0)) / F.col("storage_days")).alias("avg_daily_credits"),
         (F.coalesce(F.col("credit_days"), F.lit(0)) / F.col("storage_days")).alias("active_days_share"),
     )
@@ -112,12 +117,14 @@ def database_usage_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed
     and the share of days with billed compute; k-means runs distributed in
     Spark ML, one pass over the profiles per iteration.
     """
-    profiles = usage_profiles(spark, data_dir)
+    folder = new_state_dir(spark, "usage_profiles")
+    usage_profiles(spark, data_dir).write.parquet(folder)  # k-means reads them many times
+    profiles = spark.read.parquet(folder)
     features = profiles.select(
         "*",
         F.log1p(F.greatest(F.col("avg_storage_gb"), F.lit(0.0))).alias("f_storage"),
         F.log1p(F.greatest(F.col("avg_daily_credits"), F.lit(0.0))).alias("f_credits"),
-        F.col("storage_growth").alias("f_growth"),
+        F.log1p(F.greatest(F.col("storage_growth"), F.lit(-0.99))).alias("f_growth"),
         F.col("active_days_share").alias("f_active"),
     )
     n = features.count()

@@ -24,8 +24,10 @@ def params_for(
     end: date | None = None,
     all_databases: bool = True,
     deny_list=None,
+    **prices,
 ) -> ReportParams:
-    return resolve_params(tables, as_of, start, end, all_databases, deny_list)
+    """Parameters of a run; ``prices`` may hold ``credit_price`` and ``storage_price``."""
+    return resolve_params(tables, as_of, start, end, all_databases, deny_list, **prices)
 
 
 def monthly_cost(tables: Tables, params: ReportParams, accounts: DataFrame | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chargewise.functions.naming import billed_class_of_warehouse, database_of_warehouse, warehouse_class
 from chargewise.functions.numeric import round_money, round_quotient
+from chargewise.operators.cost import CREDIT_PRICE, STORAGE_PRICE_PER_1000_GB
 from chargewise.operators.cost import attribute_credits as attach_credits
 from chargewise.operators.cost import costs_for_periods
 from chargewise.operators.metering import daily_warehouse_credits, distinct_intervals, in_period, warehouse_credits
@@ -41,11 +42,17 @@ def attribute_credits(spark: SparkSession, data_dir: str, start: date | None = N
 
 
 def database_monthly_cost(
-    spark: SparkSession, data_dir: str, as_of: date | None = None, start: date | None = None, end: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date | None = None,
+    start: date | None = None,
+    end: date | None = None,
+    credit_price: Decimal = CREDIT_PRICE,
+    storage_price: Decimal = STORAGE_PRICE_PER_1000_GB,
 ) -> DataFrame:
     """Cost per customer database for a period from storage and attributed credits (no sizing)."""
     t = inputs(spark, data_dir)
-    return monthly_cost(t, params_for(t, as_of, start, end))
+    return monthly_cost(t, params_for(t, as_of, start, end, credit_price=credit_price, storage_price=storage_price))
 
 
 def unattributed_credits(

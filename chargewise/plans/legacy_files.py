@@ -9,13 +9,13 @@ assembled in a single task when exporting.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargewise.functions.naming import cache_prefix, ratio_file_name
 from chargewise.functions.numeric import round_money
 from chargewise.plans.common import inputs
-from chargewise.session import new_state_dir
+from chargewise.session import new_run_dir, new_state_dir
 from chargewise.sources.ratio_cache import RatioCache, effective_ratios, path_exists
 
 DB_KEY = ["account_key", "database_name"]
@@ -47,7 +47,7 @@ def imported_ratios(ratio_files: DataFrame, accounts: DataFrame) -> tuple[DataFr
         "saved_at",
         F.concat(F.element_at(parts, 1), F.lit("_"), F.try_element_at(parts, F.lit(2))).alias("prefix"),
         F.try_element_at(parts, F.lit(3)).alias("database_name"),
-        round_money(F.try_variant_get(F.col("value"), "$", "decimal(38,10)")).alias("ratio"),
+        round_money(F.try_variant_get(F.col("value"), "$", "decimal(38,20)")).alias("ratio"),
     ).where(F.col("database_name").isNotNull() & F.col("ratio").isNotNull())
     keyed = accounts.select("account_key", cache_prefix(F.col("account_key")).alias("prefix")).join(typed, "prefix")
     best = keyed.groupBy(*DB_KEY).agg(F.max(F.struct("saved_at", "ratio")).alias("best"))
@@ -60,16 +60,22 @@ def import_ratio_files(spark: SparkSession, data_dir: str, state_dir: str | None
     t = inputs(spark, data_dir)
     state_dir = state_dir or new_state_dir(spark, "import_ratio_files")
     rows, rejected = imported_ratios(t.ratio_files, t.accounts)
-    rejected.write.parquet(f"{state_dir}/rejected_files")
-    rows.write.parquet(f"{state_dir}/imported")
-    rows = spark.read.parquet(f"{state_dir}/imported")
+    run_dir = new_run_dir(state_dir)
+    rejected.write.parquet(f"{run_dir}/rejected_files")
+    rows.write.parquet(f"{run_dir}/imported")
+    rows = spark.read.parquet(f"{run_dir}/imported")
     RatioCache(spark, t.ratio_cache, f"{state_dir}/ratio_cache").append(rows, run_tag="import")
     return rows
 
 
+def has_file_name(account_key) -> Column:
+    """Whether an account's key has the region that its file name needs."""
+    return ratio_file_name(account_key).isNotNull() & cache_prefix(account_key).isNotNull()
+
+
 def exported_files(cache_rows: DataFrame) -> DataFrame:
     """One legacy JSON document per account from the effective cache (non-null ratios)."""
-    effective = effective_ratios(cache_rows).where(F.col("ratio").isNotNull())
+    effective = effective_ratios(cache_rows).where(F.col("ratio").isNotNull() & has_file_name(F.col("account_key")))
     prefix = cache_prefix(F.col("account_key"))
     entries = effective.select(
         "account_key", F.concat(prefix, F.lit("_"), F.col("database_name")).alias("key"), F.col("ratio").cast("decimal(18,2)").alias("ratio")
@@ -83,9 +89,14 @@ def exported_files(cache_rows: DataFrame) -> DataFrame:
 
 
 def export_ratio_files(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Write the effective cache as one legacy JSON file per account; returns the files' rows."""
+    """Write the effective cache as one legacy JSON file per account; returns the files' rows.
+
+    Accounts whose key has no region can't have a file; they are listed with a reason.
+    """
     t = inputs(spark, data_dir)
-    state_dir = state_dir or new_state_dir(spark, "export_ratio_files")
+    state_dir = new_run_dir(state_dir or new_state_dir(spark, "export_ratio_files"))
+    unnamed = t.ratio_cache.where(~has_file_name(F.col("account_key"))).select("account_key").distinct()
+    unnamed.withColumn("reason", F.lit("no_region_in_account_key")).write.parquet(f"{state_dir}/rejected_accounts")
     files = exported_files(t.ratio_cache)
     files.write.parquet(f"{state_dir}/files_table")
     files = spark.read.parquet(f"{state_dir}/files_table")

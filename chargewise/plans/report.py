@@ -32,7 +32,7 @@ from chargewise.plans.sizing_jobs import LOCATION_ESTIMATES_SQL
 from chargewise.plans.sql_parts import COST_PREFIX_SQL
 from chargewise.plans.measure import Measurement, measure_ratios
 from chargewise.schemas import REPORT, REPORT_COLUMNS
-from chargewise.session import new_state_dir
+from chargewise.session import new_run_dir, new_state_dir
 from chargewise.settings import ReportParams
 from chargewise.sources.ratio_cache import RatioCache, effective_ratios
 from chargewise.sources.report_csv import read_csv, write_csv
@@ -77,6 +77,7 @@ def run_report(
     batches: int = 1,
 ) -> ReportRun:
     """Measure, append, price and write one report; ``accounts`` may restrict the run."""
+    state_dir = new_run_dir(state_dir)
     accounts = tables.accounts if accounts is None else accounts
     scoped = tables.with_accounts(accounts)
     measurement = measure_ratios(spark, scoped, params, cache, f"{state_dir}/measure", batches=batches)
@@ -173,8 +174,9 @@ def measure_database_ratios(
     params = params_for(tables, as_of, None, None, all_databases, deny_list)
     state_dir = state_dir or new_state_dir(spark, "measure_database_ratios")
     cache = _cache_for(spark, tables, state_dir, cache_dir)
-    m = measure_ratios(spark, tables, params, cache, f"{state_dir}/measure", batches=batches)
-    m.rejects.write.parquet(f"{state_dir}/rejected_databases")
+    run_dir = new_run_dir(state_dir)
+    m = measure_ratios(spark, tables, params, cache, f"{run_dir}/measure", batches=batches)
+    m.rejects.write.parquet(f"{run_dir}/rejected_databases")
     return m.ratios
 
 
@@ -191,8 +193,9 @@ def rebuild_ratio_cache(
     params = params_for(tables, as_of, None, None, all_databases, deny_list)
     state_dir = state_dir or new_state_dir(spark, "rebuild_ratio_cache")
     new_cache = RatioCache(spark, None, f"{state_dir}/new_ratio_cache")
-    m = measure_ratios(spark, tables, params, new_cache, f"{state_dir}/measure")
-    m.rejects.write.parquet(f"{state_dir}/rejected_databases")
+    run_dir = new_run_dir(state_dir)
+    m = measure_ratios(spark, tables, params, new_cache, f"{run_dir}/measure")
+    m.rejects.write.parquet(f"{run_dir}/rejected_databases")
     return m.ratios
 
 

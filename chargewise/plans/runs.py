@@ -117,7 +117,7 @@ def scheduled_report_runs(spark: SparkSession, data_dir: str, state_dir: str | N
         .join(runs.select("run_id", "all_databases", "deny"), "run_id")
     )
     in_all = snap_accounts.where(F.col("all_databases")).join(catalog_keys, "account_key").where(
-        ~F.array_contains(F.col("deny"), F.col("database_name"))
+        ~F.array_contains(F.array_compact("deny"), F.col("database_name"))
     )
     in_list = snap_accounts.where(~F.col("all_databases")).join(t.scope_list.select(*DB_KEY).distinct(), "account_key")
     candidates = in_all.select("run_id", *DB_KEY).unionByName(in_list.select("run_id", *DB_KEY)).distinct()

@@ -97,10 +97,8 @@ def sampled_table_size_estimate(
 ) -> DataFrame:
     """Row-text size of each readable location estimated from a hash-based random sample.
 
-    Each row is kept when a seeded hash of all its values falls below the
-    sampling fraction ``target_rows / total_rows``: the sample is independent
-    of file order and partitioning, repeatable, and tables up to
-    ``target_rows`` rows are read whole.  The estimate is the sample's mean
+    Every row is kept with the chance ``target_rows / total_rows`` (at most 1),
+    whatever its values, so equal rows are sampled like any others.  The estimate is the sample's mean
     row size times the exact row count (a ratio estimator).
     """
     t = inputs(spark, data_dir)
@@ -108,30 +106,20 @@ def sampled_table_size_estimate(
         r["location"]: r["total_rows"]
         for r in location_sizes(spark, data_dir, distinct_locations(t.table_catalog), n=0).where(F.col("readable")).collect()
     }
-    chunks = location_chunks(counts)
-    folder = new_state_dir(spark, "sampled_table_size_estimate") if len(chunks) > 1 else None
-    out = None
-    for chunk in chunks:
+    schema = "location string, total_rows long, table_bytes double"
+    folder = new_state_dir(spark, "sampled_table_size_estimate")
+    spark.createDataFrame([], schema).write.parquet(folder)
+    for chunk in location_chunks(counts):
         part = _sampled_chunk(spark, data_dir, {loc: counts[loc] for loc in chunk}, target_rows, seed)
-        if folder is None:
-            out = part
-        else:
-            part.write.mode("append").parquet(folder)
-    if folder is not None:
-        return spark.read.parquet(folder)
-    if out is None:
-        return spark.createDataFrame([], "location string, total_rows long, table_bytes double")
-    return out
+        part.write.mode("append").parquet(folder)
+    return spark.read.schema(schema).parquet(folder)
 
 
 def _sampled_chunk(spark: SparkSession, data_dir: str, counts: dict, target_rows: int, seed: int) -> DataFrame:
     parts = []
     for location, total in sorted(counts.items()):
         df, _ = open_user_table(spark, data_dir, location)
-        fraction = 1.0 if not total or total <= target_rows else target_rows / total
-        cols = [F.col(f"`{c}`") for c in df.columns]
-        keep = F.lit(fraction >= 1.0) | (F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(1 << 40)) < F.lit(int(fraction * (1 << 40))))
-        sampled = df.where(keep).select(text_length(df.schema).cast("long").alias("chars"))
+        sampled = df.sample(fraction=min(1.0, target_rows / max(total, 1)), seed=seed).select(text_length(df.schema).cast("long").alias("chars"))
         parts.append(
             sampled.agg(F.count(F.lit(1)).alias("n"), F.sum("chars").alias("chars")).select(
                 F.lit(location).alias("location"),

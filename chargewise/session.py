@@ -47,6 +47,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def new_run_dir(state_dir: str) -> str:
+    """A fresh folder for one run of a job whose ``state_dir`` lasts, so that the job can be run again."""
+    return f"{state_dir}/run-{uuid.uuid4().hex[:12]}"
+
+
 def new_state_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/chargewise/{job}-{uuid.uuid4().hex[:12]}"

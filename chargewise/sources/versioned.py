@@ -12,8 +12,8 @@ runnable on plain Parquet in any shared file system.)
 from __future__ import annotations
 
 import uuid
-
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,13 +139,38 @@ class MonthlyVersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
-        """Fold ``batch`` into each month it touches: ``combine(current rows + batch rows)``."""
+    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
+        """Fold ``batch`` into each month it touches: ``combine(current rows + batch rows)``.
+
+        The batch is written once, split by month, so it isn't computed again for
+        every month.  Without a ``batch_id`` all months are merged, which suits a
+        ``combine`` that gives the same rows when a batch is merged twice.
+        """
+        staged = f"{self.path}/staged-{uuid.uuid4().hex[:12]}"
         tagged = batch.select(*[f.name for f in self.schema.fields]).withColumn("_month", self._month())
-        for month in sorted(r["_month"] for r in tagged.select("_month").distinct().collect()):
-            table = self._table(month)
+        tagged.write.partitionBy("_month").parquet(staged)
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staged)
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [status.getPath().getName() for status in fs.listStatus(folder)]
+        for name in sorted(name for name in names if name.startswith("_month=")):
+            table = self._table(name.split("=", 1)[1])
             done = table.meta().get("batch_id")
-            if done is not None and int(done) >= batch_id:
+            if batch_id is not None and done is not None and int(done) >= batch_id:
                 continue
-            rows = tagged.where(F.col("_month") == F.lit(month)).drop("_month")
-            table.commit(combine(table.read().unionByName(rows)), {"batch_id": batch_id})
+            rows = self.spark.read.schema(self.schema).parquet(f"{staged}/{name}")
+            table.commit(combine(table.read().unionByName(rows)), None if batch_id is None else {"batch_id": batch_id})
+        fs.delete(folder, True)
+
+
+class LoadMark:
+    """The load time up to which a job has taken in a feed; moved once everything before it is stored."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = VersionedTable(spark, path, StructType.fromDDL("loaded_until timestamp_ntz"))
+
+    def get(self) -> datetime | None:
+        row = self.table.read().first()
+        return None if row is None else row["loaded_until"]
+
+    def set(self, loaded_until: datetime) -> None:
+        self.table.commit(self.table.spark.createDataFrame([(loaded_until,)], self.table.schema))

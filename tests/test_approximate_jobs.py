@@ -137,6 +137,9 @@ def test_monthly_credit_forecast_equals_least_squares(spark, name):
     assert set(got) == set(points)
     for key, pts in points.items():
         r = got[key]
+        # Months without metering after the first metered one count as zero.
+        credits = dict(pts)
+        pts = [(x, credits.get(x, 0.0)) for x in np.arange(min(credits), 0.0)]
         xs, ys = np.array([p[0] for p in pts]), np.array([p[1] for p in pts])
         assert r["months"] == len(pts) and r["forecast_month"] == next_month
         assert math.isclose(r["mean_credits"], ys.mean(), rel_tol=1e-9, abs_tol=1e-9)
@@ -160,7 +163,7 @@ def test_usage_clusters_assign_each_database_to_its_nearest_centre(spark):
         {
             "s": np.log1p(clusters["avg_storage_gb"].clip(lower=0)),
             "c": np.log1p(clusters["avg_daily_credits"].clip(lower=0)),
-            "g": clusters["storage_growth"],
+            "g": np.log1p(clusters["storage_growth"].clip(lower=-0.99)),
             "a": clusters["active_days_share"],
         }
     ).astype(float)

@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from decimal import Decimal
+
+import pytest
 
 from chargewise.operators.storage import current_storage
-from chargewise.schemas import STORAGE_HISTORY
+from chargewise.plans.ingest import incremental_credit_totals, ingest_storage_history, ingest_warehouse_metering
+from chargewise.schemas import STORAGE_HISTORY, WAREHOUSE_METERING
 from chargewise.session import new_state_dir
-from chargewise.sources.versioned import MonthlyVersionedTable
+from chargewise.sources.versioned import MonthlyVersionedTable, VersionedTable
+from chargewise.streaming.jobs import run_budget_alerts
+from tests.tables import write_tables
 
 
 def _rows(spark, rows):
@@ -39,12 +45,55 @@ def test_merge_rewrites_only_touched_months_and_replays_are_skipped(spark):
     assert ("A", 1, "DB", date(2024, 2, 5), 25, 1, datetime(2024, 3, 1)) in got
 
 
-def test_incremental_totals_ignore_the_split_and_reruns(spark, sf0001):
-    from chargewise.plans.ingest import incremental_credit_totals
+METERED = [
+    ("A", 1, "W", datetime(2024, month, 3, hour), datetime(2024, month, 3, hour + 1), Decimal(month), Decimal(0), datetime(2024, 5, load))
+    for month in (1, 2, 3)
+    for hour, load in ((1, 1), (2, 2), (3, 3))
+]
+
+
+def _totals(frame):
+    return sorted((r["day"].month, r["credits"]) for r in frame.collect())
 
+
+@pytest.mark.parametrize("commits", [0, 1, 2])
+def test_totals_are_complete_after_a_stop_in_any_month(spark, tmp_path, monkeypatch, commits):
+    folder = write_tables(spark, str(tmp_path / "data"), {"warehouse_metering": METERED})
     state = new_state_dir(spark, "test-totals")
-    split = sorted(tuple(r) for r in incremental_credit_totals(spark, sf0001, state_dir=state, runs=5).collect())
-    again = sorted(tuple(r) for r in incremental_credit_totals(spark, sf0001, state_dir=state, runs=5).collect())
-    whole = sorted(tuple(r) for r in incremental_credit_totals(spark, sf0001, runs=1).collect())
-    assert split == again == whole
-    assert len(whole) > 0
+    incremental_credit_totals(spark, folder, state, until=datetime(2024, 5, 1))
+    commit, left = VersionedTable.commit, [commits]
+
+    def stopping(self, *args):
+        if not left[0]:
+            raise RuntimeError("stopped")
+        left[0] -= 1
+        return commit(self, *args)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(VersionedTable, "commit", stopping)
+        with pytest.raises(RuntimeError):
+            incremental_credit_totals(spark, folder, state, until=datetime(2024, 5, 2))
+    for _ in range(2):
+        totals = _totals(incremental_credit_totals(spark, folder, state))
+        assert totals == [(month, 3 * month) for month in (1, 2, 3)]
+
+
+def test_ingests_take_in_new_rows_when_run_again(spark, tmp_path):
+    account = [("A", "1", "c", datetime(2024, 1, 1))]
+    stored = [("A", 1, "DB", date(2024, 1, day), 10, 1, datetime(2024, 1, day + 1)) for day in (1, 2, 3)]
+    folders = [
+        write_tables(spark, str(tmp_path / str(n)), {"accounts": account, "storage_history": stored[:n], "warehouse_metering": METERED[:n]})
+        for n in (2, 3)
+    ]
+    for job in (ingest_storage_history, ingest_warehouse_metering):
+        state = new_state_dir(spark, "test-ingest")
+        assert [job(spark, folder, state).count() for folder in (folders[0], folders[0], folders[1])] == [2, 2, 3]
+
+
+def test_one_load_over_many_micro_batches_counts_whole(spark, tmp_path):
+    loaded = datetime(2024, 3, 2)
+    for hour in range(5):
+        row = ("A", 1, "W", datetime(2024, 3, 1, hour), datetime(2024, 3, 1, hour + 1), Decimal(30), Decimal(0), loaded)
+        spark.createDataFrame([row], WAREHOUSE_METERING).coalesce(1).write.parquet(str(tmp_path / f"load-{hour}"))
+    alerts = run_budget_alerts(spark, f"{tmp_path}/load-*", new_state_dir(spark, "test-split-load"), max_files=1)
+    assert [(r["crossed_at"], r["total_at_crossing"]) for r in alerts.collect()] == [(loaded, Decimal(120))]
