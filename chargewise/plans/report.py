@@ -208,12 +208,12 @@ def resume_ratio_measurement(
     state_dir: str | None = None,
     cache_dir: str | None = None,
     batches: int = 4,
-    stop_after: int | None = 2,
+    stop_after: int | None = None,
 ) -> DataFrame:
     """Measure in batches; if the run stops, restart it from its state folder until it completes.
 
     ``stop_after`` interrupts the first attempt after that many batches, the
-    way a lost driver would, so the restart path is exercised on every run.
+    way a lost driver would.
     """
     from chargewise.plans.measure import MeasurementStopped
 

@@ -14,7 +14,6 @@ from chargewise.operators.storage import (
     period_storage,
     snapshot_storage,
     storage_total,
-    usage_span,
 )
 from chargewise.functions.numeric import GB, half_up_sql
 from chargewise.plans.common import inputs, params_for
@@ -236,10 +235,6 @@ def load_delay_percentiles(spark: SparkSession, data_dir: str, accuracy: int = 1
     ).select("feed", "day", "rows", F.col("q")[0].alias("p50_hours"), F.col("q")[1].alias("p99_hours"), "max_hours")
 
 
-def usage_span_of(spark: SparkSession, data_dir: str) -> tuple[date, date]:
-    return usage_span(inputs(spark, data_dir).storage_history)
-
-
 
 
 # Reference SQL (DuckDB) restating each job's result with the default parameters.
