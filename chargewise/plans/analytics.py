@@ -14,7 +14,6 @@ from chargewise.operators.metering import daily_warehouse_credits
 from chargewise.operators.storage import current_storage, daily_storage_bytes
 from chargewise.plans.common import inputs
 from chargewise.plans.cost_jobs import _monthly_class_credits
-from chargewise.session import new_state_dir
 
 DB_KEY = ["account_key", "database_name"]
 
@@ -117,14 +116,12 @@ def database_usage_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed
     and the share of days with billed compute; k-means runs distributed in
     Spark ML, one pass over the profiles per iteration.
     """
-    folder = new_state_dir(spark, "usage_profiles")
-    usage_profiles(spark, data_dir).write.parquet(folder)  # k-means reads them many times
-    profiles = spark.read.parquet(folder)
+    profiles = usage_profiles(spark, data_dir)
     features = profiles.select(
         "*",
         F.log1p(F.greatest(F.col("avg_storage_gb"), F.lit(0.0))).alias("f_storage"),
         F.log1p(F.greatest(F.col("avg_daily_credits"), F.lit(0.0))).alias("f_credits"),
-        F.log1p(F.greatest(F.col("storage_growth"), F.lit(-0.99))).alias("f_growth"),
+        F.least("storage_growth", F.lit(10.0)).alias("f_growth"),  # damped for the distance only
         F.col("active_days_share").alias("f_active"),
     )
     n = features.count()
