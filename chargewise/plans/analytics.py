@@ -14,6 +14,7 @@ from chargewise.operators.metering import daily_warehouse_credits
 from chargewise.operators.storage import current_storage, daily_storage_bytes
 from chargewise.plans.common import inputs
 from chargewise.plans.cost_jobs import _monthly_class_credits
+from chargewise.session import new_state_dir
 
 DB_KEY = ["account_key", "database_name"]
 
@@ -85,10 +86,11 @@ def usage_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per database: mean daily GB, storage growth, mean daily billed credits, share of active days."""
     t = inputs(spark, data_dir)
     daily_bytes = daily_storage_bytes(current_storage(t.storage_history))
+    known_day = F.when(F.col("bytes").isNotNull(), F.col("usage_date"))  # growth runs between days with a known size
     storage = daily_bytes.groupBy(*DB_KEY).agg(
         F.avg(F.col("bytes").cast("double") / F.lit(float(1024**3))).alias("avg_storage_gb"),
-        F.min_by(F.col("bytes").cast("double"), "usage_date").alias("first_bytes"),
-        F.max_by(F.col("bytes").cast("double"), "usage_date").alias("last_bytes"),
+        F.min_by(F.col("bytes").cast("double"), known_day).alias("first_bytes"),
+        F.max_by(F.col("bytes").cast("double"), known_day).alias("last_bytes"),
         F.count(F.lit(1)).alias("storage_days"),
     )
     credits = (
@@ -112,16 +114,18 @@ def usage_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_usage_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster databases by daily storage and credit profile (standardised features, k-means).
 
-    Features are log-scaled sizes and credits, storage growth over the span
+    Features are log-scaled sizes, credits and storage growth over the span,
     and the share of days with billed compute; k-means runs distributed in
-    Spark ML, one pass over the profiles per iteration.
+    Spark ML, one pass over the profiles per iteration, until its centres rest.
     """
-    profiles = usage_profiles(spark, data_dir)
+    folder = new_state_dir(spark, "usage_profiles")
+    usage_profiles(spark, data_dir).write.parquet(folder)  # k-means reads them once per iteration
+    profiles = spark.read.parquet(folder)
     features = profiles.select(
         "*",
         F.log1p(F.greatest(F.col("avg_storage_gb"), F.lit(0.0))).alias("f_storage"),
         F.log1p(F.greatest(F.col("avg_daily_credits"), F.lit(0.0))).alias("f_credits"),
-        F.least("storage_growth", F.lit(10.0)).alias("f_growth"),  # damped for the distance only
+        F.asinh("storage_growth").alias("f_growth"),  # log-like, also defined for shrinking databases
         F.col("active_days_share").alias("f_active"),
     )
     n = features.count()
@@ -129,7 +133,9 @@ def database_usage_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed
         return profiles.withColumn("cluster", F.lit(None).cast("int"))
     assembled = VectorAssembler(inputCols=["f_storage", "f_credits", "f_growth", "f_active"], outputCol="raw").transform(features)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(assembled).transform(assembled)
-    model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)
+    model = KMeans(
+        k=max(1, min(k, n)), seed=seed, maxIter=200, tol=1e-9, featuresCol="features", predictionCol="cluster"
+    ).fit(scaled)
     return model.transform(scaled).select(
         *DB_KEY,
         F.col("cluster").cast("int").alias("cluster"),

@@ -163,7 +163,7 @@ def test_usage_clusters_assign_each_database_to_its_nearest_centre(spark):
         {
             "s": np.log1p(clusters["avg_storage_gb"].clip(lower=0)),
             "c": np.log1p(clusters["avg_daily_credits"].clip(lower=0)),
-            "g": clusters["storage_growth"].clip(upper=10),
+            "g": np.arcsinh(clusters["storage_growth"]),
             "a": clusters["active_days_share"],
         }
     ).astype(float)
