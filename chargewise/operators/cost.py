@@ -125,6 +125,16 @@ def period_days(periods: DataFrame) -> DataFrame:
     )
 
 
+def period_bytes(daily_bytes: DataFrame, periods: DataFrame) -> DataFrame:
+    """Exact bytes of each database summed over the days of every period, with the period's day count."""
+    days = period_days(periods)
+    return (
+        daily_bytes.join(days, F.col("usage_date") == F.col("day"))
+        .groupBy("period_id", *DB_KEY)
+        .agg(F.sum("bytes").alias("bytes"), F.max("days").alias("days"))
+    )
+
+
 def costs_for_periods(
     daily_bytes: DataFrame,
     daily_credits: DataFrame,
@@ -144,12 +154,8 @@ def costs_for_periods(
     """
     days = period_days(periods).withColumnRenamed("day", "pday")
     by = ("period_id",)
-    averages = (
-        daily_bytes.join(days, F.col("usage_date") == F.col("pday"))
-        .groupBy("period_id", *DB_KEY)
-        .agg(F.sum("bytes").alias("bytes"), F.max("days").alias("days"))
-        .select("period_id", *DB_KEY, round_quotient(F.col("bytes"), F.col("days").cast("long") * F.lit(unit_bytes).cast("long")).alias("avg_daily_storage_gb"))
-    )
+    average = round_quotient(F.col("bytes"), F.col("days").cast("long") * F.lit(unit_bytes).cast("long"))
+    averages = period_bytes(daily_bytes, periods).select("period_id", *DB_KEY, average.alias("avg_daily_storage_gb"))
     snapshot = daily_bytes.join(periods.select("period_id", "as_of"), F.col("usage_date") == F.col("as_of")).select(
         "period_id", *DB_KEY, F.col("as_of").alias("report_date")
     )

@@ -10,9 +10,10 @@ driver.  More locations are sized chunk by chunk into a folder in shared
 storage and read back as one table.
 
 The repeatable sample is the first ``n`` rows in ascending order of all
-columns.  Spark plans ``orderBy(...).limit(n)`` as a per-partition top-n
-(``TakeOrderedAndProject``), so the whole table is never sorted or shuffled,
-and the row text is rendered for the ``n`` kept rows only.
+columns.  Every partition keeps its first ``n`` rows, groups of partitions
+reduce them again, and one task takes the first ``n`` of the groups' rows, so
+the table is never sorted or shuffled as a whole and no task receives rows from
+every partition.  The row text is rendered for the ``n`` kept rows only.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType, VariantType
 
@@ -36,6 +37,8 @@ SAMPLE_ROWS = 1000
 LOCATIONS_PER_JOB = 200
 # Row budget of the random-sample estimate; tables up to this size are read whole.
 RANDOM_SAMPLE_TARGET = 20000
+# Groups of partitions that reduce their first rows before the last task sees them.
+SCAN_GROUPS = 256
 DB_KEY = ["account_key", "database_name"]
 
 
@@ -65,8 +68,18 @@ def ordering_columns(schema: StructType) -> list[Column]:
 
 
 def first_rows(df: DataFrame, n: int = SAMPLE_ROWS) -> DataFrame:
-    """The first ``n`` rows in ascending order of all columns (a per-partition top-n)."""
-    return df.orderBy(*ordering_columns(df.schema)).limit(n)
+    """The first ``n`` rows in ascending order of all columns.
+
+    Spark cuts each partition to its first rows before the shuffle to the groups
+    if ``n`` is at most ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000).
+    Larger samples go from the partitions straight to the last task.
+    """
+    order = ordering_columns(df.schema)
+    if n <= int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        place = F.row_number().over(Window.partitionBy("_scan_group").orderBy(*order))
+        grouped = df.withColumn("_scan_group", F.pmod(F.spark_partition_id(), F.lit(SCAN_GROUPS)))
+        df = grouped.withColumn("_place", place).where(F.col("_place") <= n).drop("_scan_group", "_place")
+    return df.orderBy(*order).limit(n)
 
 
 def _stats_branches(df: DataFrame, location: str, n: int) -> DataFrame:
@@ -97,32 +110,39 @@ def location_chunks(locations: Iterable[str], size: int = LOCATIONS_PER_JOB) ->
 
 
 def location_sizes(
-    spark: SparkSession, data_dir: str, locations: Iterable[str], n: int = SAMPLE_ROWS, per_job: int = LOCATIONS_PER_JOB
+    spark: SparkSession,
+    data_dir: str,
+    locations: Iterable[str],
+    n: int = SAMPLE_ROWS,
+    per_job: int = LOCATIONS_PER_JOB,
+    schemas: dict[str, str] | None = None,
 ) -> DataFrame:
     """One row per location: readable, total_rows, sample_rows, sample_chars.
 
     Locations are sized ``per_job`` at a time into a fresh folder below the
     checkpoint root.  If a job fails on a table that opens but can't be read,
     its locations are sized one by one and the bad ones become unreadable rows.
+    ``schemas`` gives the columns of locations whose files don't keep them.
     """
+    schemas = schemas or {}
     folder = new_state_dir(spark, "location_sizes")
     for chunk in location_chunks(locations, per_job) or [[]]:
         try:
-            _chunk_sizes(spark, data_dir, chunk, n).write.mode("append").parquet(folder)
+            _chunk_sizes(spark, data_dir, chunk, n, schemas).write.mode("append").parquet(folder)
         except (PySparkException, Py4JJavaError):
             for location in chunk:
                 try:
-                    _chunk_sizes(spark, data_dir, [location], n).write.mode("append").parquet(folder)
+                    _chunk_sizes(spark, data_dir, [location], n, schemas).write.mode("append").parquet(folder)
                 except (PySparkException, Py4JJavaError) as error:
                     reason = f"read_failed: {type(error).__name__}"
                     _unreadable_rows(spark, {location: reason}).write.mode("append").parquet(folder)
     return spark.read.schema(LOCATION_SIZES).parquet(folder)
 
 
-def _chunk_sizes(spark: SparkSession, data_dir: str, locations: list[str], n: int) -> DataFrame:
+def _chunk_sizes(spark: SparkSession, data_dir: str, locations: list[str], n: int, schemas: dict[str, str]) -> DataFrame:
     branches, failures = [], {}
     for location in locations:
-        df, reason = open_user_table(spark, data_dir, location)
+        df, reason = open_user_table(spark, data_dir, location, schemas.get(location))
         if df is None:
             failures[location] = reason
         else:

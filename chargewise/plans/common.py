@@ -32,12 +32,20 @@ def params_for(
 
 def monthly_cost(tables: Tables, params: ReportParams, accounts: DataFrame | None = None) -> DataFrame:
     """Priced rows of databases with a snapshot on ``as_of`` and storage in the period."""
+    credits = warehouse_credits(tables.warehouse_metering, params.start, params.end)
+    return priced_databases(tables, params, credits, accounts)
+
+
+def priced_databases(
+    tables: Tables, params: ReportParams, credits: DataFrame, accounts: DataFrame | None = None
+) -> DataFrame:
+    """The same rows from warehouse credits that are at hand."""
     cur = current_storage(tables.storage_history)
     return database_cost(
         snapshot_storage(cur, params.as_of, params.unit_bytes),
         period_storage(cur, params.start, params.end, params.unit_bytes),
         tables.accounts if accounts is None else accounts,
-        warehouse_credits(tables.warehouse_metering, params.start, params.end),
+        credits,
         params.credit_price,
         params.storage_price,
     )

@@ -17,7 +17,7 @@ from chargewise.operators.cost import costs_for_periods
 from chargewise.operators.metering import daily_warehouse_credits, distinct_intervals, in_period, warehouse_credits
 from chargewise.operators.storage import current_storage, daily_storage_bytes, period_storage, usage_span
 from chargewise.functions.numeric import GB, half_up_sql
-from chargewise.plans.common import inputs, monthly_cost, params_for
+from chargewise.plans.common import inputs, monthly_cost, params_for, priced_databases
 from chargewise.plans.sql_parts import (
     COST_PREFIX_SQL,
     CURRENT_STORAGE_SQL,
@@ -27,6 +27,7 @@ from chargewise.plans.sql_parts import (
     customer_sql,
     warehouse_name_sql,
 )
+from chargewise.session import new_state_dir
 
 DB_KEY = ["account_key", "database_name"]
 
@@ -61,8 +62,11 @@ def unattributed_credits(
     """Period credits of warehouses that no reported database absorbs, with the reason and share."""
     t = inputs(spark, data_dir)
     p = params_for(t, as_of, start, end)
-    wc = warehouse_credits(t.warehouse_metering, p.start, p.end)
-    reported = monthly_cost(t, p).select(*DB_KEY)
+    return credits_without_database(warehouse_credits(t.warehouse_metering, p.start, p.end), monthly_cost(t, p).select(*DB_KEY))
+
+
+def credits_without_database(wc: DataFrame, reported: DataFrame) -> DataFrame:
+    """Warehouse credits ``wc`` that belong to none of the ``reported`` databases, with the reason and share."""
     # A billed warehouse is attributed when the database its name points to is reported.
     owner = wc.select(
         "account_key",
@@ -82,15 +86,20 @@ def unattributed_credits(
 def shared_warehouse_allocation(
     spark: SparkSession, data_dir: str, as_of: date | None = None, start: date | None = None, end: date | None = None
 ) -> DataFrame:
-    """Spread each account's unattributed credits over its reported databases by their own credits."""
+    """Spread each account's unattributed credits over its reported databases by their own credits.
+
+    The period's credits and costs, one row per warehouse and database, are
+    stored first, so each feed is read and deduplicated once.
+    """
     t = inputs(spark, data_dir)
     p = params_for(t, as_of, start, end)
-    pool = (
-        unattributed_credits(spark, data_dir, p.as_of, p.start, p.end)
-        .groupBy("account_key")
-        .agg(F.sum("credits").alias("pool"))
-    )
-    rows = monthly_cost(t, p).select(*DB_KEY, (F.col("spm_credits") + F.col("int_credits")).cast("decimal(18,2)").alias("own_credits"))
+    folder = new_state_dir(spark, "shared_warehouse_allocation")
+    warehouse_credits(t.warehouse_metering, p.start, p.end).write.parquet(f"{folder}/credits")
+    wc = spark.read.parquet(f"{folder}/credits")
+    priced_databases(t, p, wc).write.parquet(f"{folder}/costs")
+    costs = spark.read.parquet(f"{folder}/costs")
+    pool = credits_without_database(wc, costs.select(*DB_KEY)).groupBy("account_key").agg(F.sum("credits").alias("pool"))
+    rows = costs.select(*DB_KEY, (F.col("spm_credits") + F.col("int_credits")).cast("decimal(18,2)").alias("own_credits"))
     per_account = rows.groupBy("account_key").agg(F.sum("own_credits").alias("own_total"), F.count(F.lit(1)).alias("n"))
     joined = rows.join(per_account, "account_key").join(pool, "account_key", "left")
     pool_d = F.coalesce(F.col("pool"), F.lit(0)).cast("double")
@@ -229,7 +238,8 @@ def _rollups(t) -> tuple[DataFrame, DataFrame]:
     return daily_storage_bytes(current_storage(t.storage_history)), daily_warehouse_credits(t.warehouse_metering)
 
 
-def _months_within(lo: date, hi: date) -> list[tuple[date, date]]:
+def months_within(lo: date, hi: date) -> list[tuple[date, date]]:
+    """First and last day of every calendar month that lies within ``[lo, hi]``."""
     months = []
     first = lo.replace(day=1) if lo.day == 1 else (lo.replace(day=1) + timedelta(days=32)).replace(day=1)
     while True:
@@ -248,7 +258,7 @@ def cost_month_over_month(spark: SparkSession, data_dir: str, flag_ratio: float
     """
     t = inputs(spark, data_dir)
     lo, hi = usage_span(t.storage_history)
-    months = _months_within(lo, hi)
+    months = months_within(lo, hi)
     periods = spark.createDataFrame(
         [(m0, m0, m1, m1) for m0, m1 in months], "period_id date, start date, end date, as_of date"
     )
@@ -370,7 +380,7 @@ j AS (
 )
 SELECT * FROM j"""
 
-_PERIOD_COST_SQL = f"""cur_days AS (
+PERIOD_COST_SQL = f"""cur_days AS (
   SELECT account_key, database_name, usage_date, sum(average_database_bytes + average_failsafe_bytes) AS bytes
   FROM cur GROUP BY ALL
 ),
@@ -410,7 +420,7 @@ periods AS (
   SELECT monday AS period_id, monday AS start_d, monday + 6 AS end_d, monday + 7 AS as_of
   FROM mondays, span WHERE monday >= lo AND monday + 6 <= hi
 ),
-{_PERIOD_COST_SQL}
+{PERIOD_COST_SQL}
 SELECT period_id AS week_start, account_id, account_key, customer, account_type, database_name,
        avg_daily_storage_gb, spm_credits, int_credits, cost
 FROM pcost"""
@@ -426,7 +436,7 @@ periods AS (
          CAST(first + INTERVAL 1 MONTH - INTERVAL 1 DAY AS DATE) AS as_of
   FROM firsts, span WHERE first >= lo AND CAST(first + INTERVAL 1 MONTH - INTERVAL 1 DAY AS DATE) <= hi
 ),
-{_PERIOD_COST_SQL},
+{PERIOD_COST_SQL},
 c AS (SELECT account_key, database_name, period_id AS month, cost FROM pcost WHERE cost IS NOT NULL),
 l AS (
   SELECT c.*, prev.cost AS prev_cost

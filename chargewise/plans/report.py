@@ -79,7 +79,7 @@ def run_report(
     """Measure, append, price and write one report; ``accounts`` may restrict the run."""
     state_dir = new_run_dir(state_dir)
     accounts = tables.accounts if accounts is None else accounts
-    scoped = tables.with_accounts(accounts)
+    scoped = tables.replacing(accounts=accounts)
     measurement = measure_ratios(spark, scoped, params, cache, f"{state_dir}/measure", batches=batches)
     cur = current_storage(tables.storage_history)
     skipped = skipped_accounts(accounts, tables.scope_list, cur, params.as_of, params.all_databases)

@@ -30,7 +30,7 @@ from chargewise.functions.periods import (
     previous_week_start,
 )
 from chargewise.operators.cost import costs_for_periods
-from chargewise.operators.metering import daily_warehouse_credits
+from chargewise.operators.metering import daily_warehouse_credits, in_period
 from chargewise.operators.ratios import ratio_from_sizes
 from chargewise.operators.scope import listed_tables
 from chargewise.operators.sizing import database_sizes, distinct_locations, location_sizes, with_table_bytes
@@ -40,6 +40,7 @@ from chargewise.schemas import REPORT_COLUMNS
 from chargewise.session import new_state_dir
 from chargewise.sources.ratio_cache import RatioCache, effective_ratios, path_exists
 from chargewise.sources.report_csv import CSV_OPTIONS
+from chargewise.sources.tables import Tables
 
 DB_KEY = ["account_key", "database_name"]
 
@@ -88,6 +89,23 @@ def resolve_report_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved_runs(inputs(spark, data_dir).report_runs).drop("reason", "deny")
 
 
+def run_rollups(t: Tables, runs: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Daily storage bytes and credits over the days that any run needs, stored once and shared by all runs."""
+    span = runs.agg(
+        F.least(F.min("start"), F.min("as_of")).alias("lo"),
+        F.greatest(F.max("end"), F.max("as_of")).alias("hi"),
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+    ).first()
+    storage, metering = t.storage_history, t.warehouse_metering
+    if span["lo"] is not None:
+        storage = storage.where(F.col("usage_date").between(F.lit(span["lo"]), F.lit(span["hi"])))
+        metering = metering.where(in_period(span["start"], span["end"]))
+    daily_storage_bytes(current_storage(storage)).write.parquet(f"{folder}/daily_bytes")
+    daily_warehouse_credits(metering).write.parquet(f"{folder}/daily_credits")
+    return t.spark.read.parquet(f"{folder}/daily_bytes"), t.spark.read.parquet(f"{folder}/daily_credits")
+
+
 def scheduled_report_runs(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The consolidated report of every valid requested run, in run order, over one growing cache."""
     t = inputs(spark, data_dir)
@@ -100,11 +118,7 @@ def scheduled_report_runs(spark: SparkSession, data_dir: str, state_dir: str | N
     runs.write.parquet(f"{state_dir}/runs")
     runs = spark.read.parquet(f"{state_dir}/runs")
 
-    # Daily rollups, written once and shared by every run.
-    daily_storage_bytes(current_storage(t.storage_history)).write.parquet(f"{state_dir}/daily_bytes")
-    daily_warehouse_credits(t.warehouse_metering).write.parquet(f"{state_dir}/daily_credits")
-    daily_bytes = spark.read.parquet(f"{state_dir}/daily_bytes")
-    daily_credits = spark.read.parquet(f"{state_dir}/daily_credits")
+    daily_bytes, daily_credits = run_rollups(t, runs, state_dir)
 
     accounts = t.accounts.select("account_key", "account_id")
     catalog_keys = t.database_catalog.select(*DB_KEY).distinct()
@@ -190,27 +204,25 @@ def scheduled_report_runs(spark: SparkSession, data_dir: str, state_dir: str | N
     )
     report.write.parquet(f"{state_dir}/reports")
     report = spark.read.parquet(f"{state_dir}/reports")
-    _write_run_csvs(spark, report, [r["run_id"] for r in runs.select("run_id").collect()], f"{state_dir}/csv")
+    csv_rows = report.withColumn("avg_daily_uncompressed_gb", F.col("avg_daily_uncompressed_gb").cast("decimal(18,2)"))
+    run_ids = [r["run_id"] for r in runs.select("run_id").collect()]
+    write_run_csvs(spark, csv_rows, run_ids, f"{state_dir}/csv", ["account_id", "database_name"])
     return report
 
 
-def _write_run_csvs(spark: SparkSession, report: DataFrame, run_ids: list[int], folder: str) -> None:
-    """One CSV per run, sorted by account id and database name; empty runs get the header only."""
-    out = report.select(
-        "run_id",
-        *[F.col(c).cast("decimal(18,2)").alias(c) if c == "avg_daily_uncompressed_gb" else F.col(c) for c in REPORT_COLUMNS],
-    )
+def write_run_csvs(spark: SparkSession, rows: DataFrame, run_ids: list[int], folder: str, order: list[str]) -> None:
+    """One CSV per run with all columns but ``run_id``, sorted by ``order``; empty runs get the header only."""
     parts = f"{folder}/parts"
     (
-        out.repartition("run_id")
-        .sortWithinPartitions("run_id", "account_id", "database_name")
+        rows.repartition("run_id")
+        .sortWithinPartitions("run_id", *order)
         .write.partitionBy("run_id")
         .options(**CSV_OPTIONS)
         .csv(parts)
     )
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    header = ",".join(REPORT_COLUMNS) + "\n"
+    header = ",".join(c for c in rows.columns if c != "run_id") + "\n"
     for run_id in sorted(run_ids):
         target = jvm.org.apache.hadoop.fs.Path(f"{folder}/run_{run_id}.csv")
         fs = target.getFileSystem(conf)

@@ -19,12 +19,13 @@ from chargewise.operators.sizing import (
     first_rows,
     location_chunks,
     location_sizes,
+    with_table_bytes,
 )
 from chargewise.operators.storage import current_storage
 from chargewise.functions.numeric import GB, half_up_sql
 from chargewise.plans.common import inputs, params_for
 from chargewise.plans.sql_parts import DEFAULT_PARAMS_SQL
-from chargewise.session import new_state_dir
+from chargewise.session import new_run_dir, new_state_dir
 from chargewise.sources.user_tables import open_user_table
 
 DB_KEY = ["account_key", "database_name"]
@@ -56,6 +57,23 @@ def estimate_table_size(spark: SparkSession, data_dir: str, n: int = SAMPLE_ROWS
     )
 
 
+def listed_table_sizes(spark: SparkSession, data_dir: str, listing: DataFrame, state_dir: str | None = None) -> DataFrame:
+    """Size estimate of each table in ``listing``, whether known by name or by path and format.
+
+    ``listing`` has ``location`` (any form of :mod:`chargewise.sources.user_tables`),
+    ``schema`` (columns of JSON files, else null) and columns of its own, which are kept.
+    Entries that can't be read go to ``unreadable_tables`` below ``state_dir`` with a reason.
+    """
+    run_dir = new_run_dir(state_dir or new_state_dir(spark, "listed_table_sizes"))
+    schemas = {r["location"]: r["schema"] for r in listing.select("location", "schema").distinct().collect() if r["location"]}
+    sized = listing.join(with_table_bytes(location_sizes(spark, data_dir, schemas, schemas=schemas)), "location", "left")
+    readable = F.coalesce("readable", F.lit(False))
+    sized.where(~readable).select(*listing.columns, F.coalesce("error", F.lit("no_location")).alias("reason")).write.parquet(
+        f"{run_dir}/unreadable_tables"
+    )
+    return sized.where(readable).select(*listing.columns, "total_rows", "sample_rows", "table_bytes")
+
+
 def sample_rows(spark: SparkSession, data_dir: str, table: str = "tenant_contacts", n: int = SAMPLE_ROWS) -> DataFrame:
     """The repeatable sample of a user table: its first ``n`` rows in ascending order of all columns."""
     df, reason = open_user_table(spark, data_dir, table)

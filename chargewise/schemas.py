@@ -113,6 +113,24 @@ RATIO_FILES = _struct(
     ("content", StringType()),
 )
 
+SIZE_LOG = _struct(
+    ("location", StringType()),
+    ("measured_at", TimestampNTZType()),
+    ("total_rows", LongType()),
+    ("sample_rows", LongType()),
+    ("sample_chars", LongType()),
+    ("error", StringType()),
+)
+
+CREDIT_BUDGETS = _struct(
+    ("budget_id", LongType()),
+    ("account_key", StringType()),
+    ("warehouse_name", StringType()),
+    ("valid_from", DateType()),
+    ("monthly_credits", MONEY),
+    ("set_at", TimestampNTZType()),
+)
+
 INPUT_SCHEMAS = {
     "accounts": ACCOUNTS,
     "report_runs": REPORT_RUNS,
@@ -123,6 +141,8 @@ INPUT_SCHEMAS = {
     "warehouse_metering": WAREHOUSE_METERING,
     "ratio_cache": RATIO_CACHE,
     "ratio_files": RATIO_FILES,
+    "size_log": SIZE_LOG,
+    "credit_budgets": CREDIT_BUDGETS,
 }
 
 # The priced report, in report order.

@@ -69,9 +69,16 @@ class Tables:
     def ratio_files(self) -> DataFrame:
         return self.read("ratio_files")
 
-    def with_accounts(self, accounts: DataFrame) -> "Tables":
-        """The same inputs with the account table restricted (e.g. to one account)."""
-        scoped = Tables(self.spark, self.data_dir)
-        scoped.__dict__.update({k: v for k, v in self.__dict__.items() if k not in ("accounts",)})
-        scoped.__dict__["accounts"] = accounts
-        return scoped
+    @cached_property
+    def size_log(self) -> DataFrame:
+        return self.read("size_log")
+
+    @cached_property
+    def credit_budgets(self) -> DataFrame:
+        return self.read("credit_budgets")
+
+    def replacing(self, **frames: DataFrame) -> "Tables":
+        """The same inputs with some tables replaced, e.g. ``accounts`` restricted to one account."""
+        changed = Tables(self.spark, self.data_dir)
+        changed.__dict__.update({**self.__dict__, **frames})
+        return changed

@@ -1,9 +1,14 @@
 """User tables named by the table catalog.
 
-A catalog ``location`` names a table of the data folder
-(``<data_dir>/<location>.parquet``).  A location that escapes the folder,
-does not exist, or whose files cannot be opened is *unreadable*; its
-databases are rejected from measurement rather than sized partially.
+A catalog ``location`` is one of
+
+* a table of the data folder (``<data_dir>/<location>.parquet``),
+* ``table:<name>``, a table that Spark's catalog knows, by its qualified name,
+* ``parquet:<path>``, ``orc:<path>`` or ``json:<path>``, files anywhere.
+
+A plain location that escapes the folder, and any table that does not exist or
+can't be opened, is *unreadable*; its databases are rejected from measurement
+rather than sized partially.
 """
 
 from __future__ import annotations
@@ -12,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargewise.sources.tables import table_path
 
+FILE_FORMATS = ("parquet", "orc", "json")
+
 
 def location_path(data_dir: str, location: str | None) -> str | None:
     """Path of a catalog location inside the data folder, or None if it points elsewhere."""
@@ -30,14 +37,25 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def open_user_table(spark: SparkSession, data_dir: str, location: str | None) -> tuple[DataFrame | None, str | None]:
-    """Open a location as a DataFrame: ``(frame, None)``, or ``(None, reason)`` if unreadable."""
-    path = location_path(data_dir, location)
-    if path is None:
-        return None, "outside_data_folder"
+def open_user_table(
+    spark: SparkSession, data_dir: str, location: str | None, schema: str | None = None
+) -> tuple[DataFrame | None, str | None]:
+    """Open a location as a DataFrame: ``(frame, None)``, or ``(None, reason)`` if unreadable.
+
+    JSON files don't keep column order and types, so give their ``schema``.
+    """
+    kind, _, target = (location or "").partition(":")
+    file_format, path = (kind, target) if target and kind in FILE_FORMATS else ("parquet", location_path(data_dir, location))
     try:
+        if target and kind == "table":
+            return (spark.table(target), None) if spark.catalog.tableExists(target) else (None, "not_found")
+        if path is None:
+            return None, "outside_data_folder"
         if not _path_exists(spark, path):
             return None, "not_found"
-        return spark.read.parquet(path), None
+        reader = spark.read.format(file_format)
+        if file_format == "json":
+            reader = reader.option("mode", "FAILFAST")
+        return (reader.schema(schema) if schema else reader).load(path), None
     except Exception as exc:  # a corrupt footer or an unsupported file: the table cannot be read
         return None, f"unreadable: {type(exc).__name__}"

@@ -19,6 +19,8 @@ TABLES = [
     "warehouse_metering",
     "ratio_cache",
     "ratio_files",
+    "size_log",
+    "credit_budgets",
     "tenant_contacts",
     "sensor_readings",
 ]

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from chargewise.plans import catalog_jobs, cost_jobs, ingest, metering_jobs, report, runs, sizing_jobs, storage_jobs
+from chargewise.plans import billing, catalog_jobs, cost_jobs, ingest, metering_jobs, report, runs, size_history, sizing_jobs, storage_jobs
 from chargewise.streaming import jobs as streaming_jobs
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows
@@ -43,6 +43,9 @@ CASES = [
     (cost_jobs, "credit_run_rate", 1e-12),
     (cost_jobs, "weekly_cost_history", 0),
     (cost_jobs, "cost_month_over_month", 1e-9),
+    (billing, "credit_budget_variance", 0),
+    (billing, "month_close_adjustments", 0),
+    (billing, "reconcile_legacy_reports", 0),
     (catalog_jobs, "database_name_parts", 0),
     (catalog_jobs, "database_warehouse_names", 0),
     (catalog_jobs, "account_key_parts", 0),
@@ -63,6 +66,8 @@ CASES = [
     (sizing_jobs, "reject_unreadable_databases", 0),
     (sizing_jobs, "table_size_ranking", 0.02),
     (sizing_jobs, "sample_rows", 0),
+    (size_history, "table_size_history", 0),
+    (ingest, "partition_usage_feeds", 0),
     (ingest, "ingest_storage_history", 0),
     (ingest, "ingest_warehouse_metering", 0),
     (ingest, "incremental_credit_totals", 0),
