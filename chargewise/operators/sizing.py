@@ -24,7 +24,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StructType, VariantType
+from pyspark.sql.types import AtomicType, MapType, StructType, VariantType
 
 from chargewise.functions.numeric import GB, round_quotient
 from chargewise.functions.rowtext import row_text_length
@@ -67,8 +67,8 @@ def ordering_columns(schema: StructType) -> list[Column]:
     return cols
 
 
-def first_rows(df: DataFrame, n: int = SAMPLE_ROWS) -> DataFrame:
-    """The first ``n`` rows in ascending order of all columns.
+def _grouped_first_rows(df: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` rows, by way of groups of partitions.
 
     Spark cuts each partition to its first rows before the shuffle to the groups
     if ``n`` is at most ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000).
@@ -82,6 +82,20 @@ def first_rows(df: DataFrame, n: int = SAMPLE_ROWS) -> DataFrame:
     return df.orderBy(*order).limit(n)
 
 
+def first_rows(df: DataFrame, n: int = SAMPLE_ROWS) -> DataFrame:
+    """The first ``n`` rows in ascending order of all columns.
+
+    The first column alone tells the largest value that the sample can hold there;
+    rows beyond it are dropped before whole rows are sorted.
+    """
+    first = df.schema.fields[0]
+    if isinstance(first.dataType, AtomicType) and not _contains_map(first.dataType):
+        value = F.col(f"`{first.name}`")
+        last = _grouped_first_rows(df.select(value), n).agg(F.max(value)).scalar()
+        df = df.where(value.isNull() | (value <= last))
+    return _grouped_first_rows(df, n)
+
+
 def _stats_branches(df: DataFrame, location: str, n: int) -> DataFrame:
     loc = F.lit(location).alias("location")
     counted = df.agg(F.count(F.lit(1)).alias("total_rows")).select(

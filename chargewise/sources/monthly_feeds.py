@@ -12,6 +12,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from chargewise.schemas import INPUT_SCHEMAS
 from chargewise.sources.landing import feed_stream
@@ -43,7 +44,8 @@ def load_feed(spark: SparkSession, data_dir: str, feed: str, store: str, max_fil
 
 def stored_feed(spark: SparkSession, store: str, feed: str, start: date | None = None, end: date | None = None) -> DataFrame:
     """Stored rows with their month, limited to the months that the inclusive period touches."""
-    rows = spark.read.parquet(f"{store}/{feed}").withColumn(MONTH, F.col(MONTH).cast("date"))
+    schema = StructType([*INPUT_SCHEMAS[feed].fields, StructField(MONTH, DateType())])
+    rows = spark.read.schema(schema).parquet(f"{store}/{feed}")
     if start is not None:
         rows = rows.where(F.col(MONTH) >= F.lit(start.replace(day=1)))
     if end is not None:
