@@ -75,6 +75,7 @@ def run_report(
     state_dir: str,
     accounts: DataFrame | None = None,
     batches: int = 1,
+    csv_names: dict[str, str] | None = None,
 ) -> ReportRun:
     """Measure, append, price and write one report; ``accounts`` may restrict the run."""
     state_dir = new_run_dir(state_dir)
@@ -87,7 +88,7 @@ def run_report(
     measurement.rejects.write.parquet(f"{state_dir}/rejected_databases")
     price_report(tables, params, cache, accounts).write.parquet(f"{state_dir}/report")
     report = spark.read.schema(REPORT).parquet(f"{state_dir}/report")
-    csv_path = write_csv(spark, report, f"{state_dir}/csv")
+    csv_path = write_csv(spark, report, f"{state_dir}/csv", names=csv_names)
     return ReportRun(report, measurement, spark.read.parquet(f"{state_dir}/skipped_accounts"), csv_path, state_dir)
 
 
@@ -150,12 +151,16 @@ def write_report_csv(
     deny_list=None,
     state_dir: str | None = None,
     cache_dir: str | None = None,
+    csv_names: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Run the consolidated report and return its CSV file read back."""
+    """Run the consolidated report and return its CSV file read back.
+
+    ``csv_names`` maps report columns to the headers that the file's readers expect.
+    """
     tables = inputs(spark, data_dir)
     params = params_for(tables, as_of, start, end, all_databases, deny_list)
     state_dir = state_dir or new_state_dir(spark, "write_report_csv")
-    run = run_report(spark, tables, params, _cache_for(spark, tables, state_dir, cache_dir), state_dir)
+    run = run_report(spark, tables, params, _cache_for(spark, tables, state_dir, cache_dir), state_dir, csv_names=csv_names)
     return read_csv(spark, run.csv_path)
 
 

@@ -37,17 +37,19 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def write_csv(spark: SparkSession, report: DataFrame, folder: str, file_name: str = REPORT_FILE) -> str:
+def write_csv(spark: SparkSession, report: DataFrame, folder: str, file_name: str = REPORT_FILE, names: dict[str, str] | None = None) -> str:
     """Write ``report`` sorted by account id and database name to ``folder/file_name``.
 
-    ``folder`` must not exist yet; it is created by this call.  Returns the file path.
+    ``folder`` must not exist yet; it is created by this call.  ``names``
+    maps report columns to other headers.  Returns the file path.
     """
+    names = names or {}
     out = report.select(
         *[
             F.col(c).cast("decimal(18,2)").alias(c) if c == "avg_daily_uncompressed_gb" else F.col(c)
             for c in REPORT_COLUMNS
         ]
-    ).orderBy("account_id", "database_name")
+    ).orderBy("account_id", "database_name").withColumnsRenamed(names)
     parts = f"{folder}/parts"
     out.coalesce(1).write.mode("errorifexists").options(**CSV_OPTIONS).csv(parts)
     parts_path, fs = _fs(spark, parts)

@@ -11,9 +11,10 @@ import pytest
 from chargewise.plans.common import monthly_cost
 from chargewise.plans.ingest import partition_usage_feeds
 from chargewise.plans.size_history import table_size_history
-from chargewise.schemas import SIZE_LOG, STORAGE_HISTORY
+from chargewise.schemas import REPORT, SIZE_LOG, STORAGE_HISTORY
 from chargewise.settings import ReportParams
 from chargewise.sources.monthly_feeds import stored_feed, with_stored_feeds
+from chargewise.sources.report_csv import read_csv, write_csv
 from chargewise.sources.tables import Tables
 from chargewise.sources.user_tables import open_user_table
 from tests.conftest import data_root
@@ -89,3 +90,12 @@ def test_user_tables_by_name_and_format(spark, tmp_path):
     assert open_user_table(spark, str(tmp_path), "table:unknown_table") == (None, "not_found")
     assert open_user_table(spark, str(tmp_path), f"orc:{tmp_path}/none") == (None, "not_found")
     assert open_user_table(spark, str(tmp_path), "../elsewhere") == (None, "outside_data_folder")
+
+
+def test_report_file_takes_other_headers(spark, tmp_path):
+    report = spark.createDataFrame([(date(2026, 3, 1), "A1", "X", "T", "P_T_X", 1.5, None, None, None, None)], REPORT)
+    path = write_csv(spark, report, str(tmp_path / "csv"), names={"account_id": "ACCOUNT", "cost": "MONTHLY_COST"})
+    with open(path) as f:
+        header = f.readline().strip().split(",")
+    assert (header[1], header[-1]) == ("ACCOUNT", "MONTHLY_COST")
+    assert read_csv(spark, path).collect() == report.collect()
