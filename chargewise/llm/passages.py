@@ -1,8 +1,9 @@
 """Remove passages that repeat across a corpus, sentence by sentence, keeping the earliest occurrence.
 
 Lines are cut into sentences, the smallest paragraphs, because copied passages
-often start and end inside a line.  A sentence's digest covers its words only, so
-case, punctuation and spacing don't matter.
+often start and end inside a line.  Short sentences, such as verse, list items or
+lines of code, are compared together with their neighbours.  A digest covers words
+only, so case, punctuation and spacing don't matter.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from chargewise.llm.tables import read_corpus_table
 from chargewise.llm.words import LETTERS_AND_DIGITS, find_words, run_keys, text_blocks
 
-#: Shorter sentences recur by chance and aren't compared.
+#: Shorter sentences recur by chance, so they are compared together with their neighbours.
 UNIT_WORDS = 6
 #: Repeated sentences are removed where at least so many of their words stand together,
 #: so licence lines and headings stay.
@@ -28,33 +29,49 @@ _ENDS_UNIT[[*b".!?\n"]] = True
 
 
 def text_units(data: np.ndarray, bounds: np.ndarray, least_words: int = UNIT_WORDS) -> tuple[np.ndarray, ...]:
-    """Sentences of a block of texts: text number, place in the text, first and last character, words, two digests."""
+    """Units of a block of texts: text number, first word's place in the text, first and last character, words, two digests, and
+    whether it is one short sentence over and over.
+
+    A unit is a sentence of at least ``least_words``, or a shorter one with as many
+    whole sentences after it, or before it, as that takes.  So all sentences of a
+    repeated passage are in some unit that lies within the passage.
+    """
     words = find_words(data, bounds, LETTERS_AND_DIGITS)
     if not len(words.keys):
-        return (np.zeros(0, dtype=np.int64),) * 7
-    unit = np.cumsum(_ENDS_UNIT[data])[words.starts]
+        return (np.zeros(0, dtype=np.int64),) * 8
+    sentence = np.cumsum(_ENDS_UNIT[data])[words.starts]
     text = np.searchsorted(words.first, np.arange(len(words.keys)), side="right") - 1
-    begins = np.flatnonzero(np.concatenate(([True], (np.diff(unit) != 0) | (np.diff(text) != 0))))
+    begins = np.flatnonzero(np.concatenate(([True], (np.diff(sentence) != 0) | (np.diff(text) != 0))))
     ends = np.append(begins[1:], len(words.keys))
+    # Sentences first..last of each unit, once from every first and once from every last sentence.
+    every = np.arange(len(begins))
+    first = np.concatenate((every, np.searchsorted(begins, ends - least_words, side="right") - 1))
+    last = np.concatenate((np.searchsorted(ends, begins + least_words), every))
+    inside = (first >= 0) & (last < len(begins))
+    first, last = first[inside], last[inside]
+    first, last = np.divmod(np.unique((first * len(begins) + last)[text[begins[first]] == text[begins[last]]]), len(begins))
+    keys = run_keys(words.keys, begins, ends)
+    same = np.concatenate(([0], np.cumsum(keys[1:] == keys[:-1])))
+    chant = (last > first) & (same[last] - same[first] == last - first)
+    begins, ends = begins[first], ends[last]
     digests = [run_keys(words.keys, begins, ends, salt).view(np.int64) for salt in (1, 2)]
     characters = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
     owner = text[begins]
     start = characters[words.starts[begins]] - characters[bounds[owner]]
     end = characters[words.ends[ends - 1]] - characters[bounds[owner]]
-    long = ends - begins >= least_words
-    place = np.cumsum(long)  # counts the long sentences, so short ones don't part a passage
-    return tuple(x[long] for x in (owner, place, start, end, ends - begins, *digests))
+    return owner, begins - words.first[owner], start, end, ends - begins, *digests, chant.astype(np.int64)
 
 
 def repeated_passages(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """Passages to remove: ``doc_id``, ``start`` and ``end`` in characters, ``n_words``, and ``keep_ids``.
 
     Documents rank by id (null last); the first occurrence of a sentence stays and
-    ``keep_ids`` names the documents that hold it.  Neighbouring repeated sentences
-    form one passage.  Null texts count as empty.
+    ``keep_ids`` names the documents that hold it.  Repeated units that touch or
+    overlap form one passage.  One short sentence over and over repeats other documents
+    only, not itself.  Null texts count as empty.
     """
     id_type = dict(docs.dtypes)[id_col]
-    names = ["doc_id", "row", "place", "start", "end", "n_words", "a", "b"]
+    names = ["doc_id", "row", "word", "start", "end", "n_words", "a", "b", "chant"]
 
     def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,11 +86,15 @@ def repeated_passages(docs: DataFrame, text_col: str = "text", id_col: str = "do
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "start")
     first = found.groupBy("a", "b").agg(F.min(rank).alias("first"), F.count("*").alias("n")).where("n > 1")
     again = found.join(first, ["a", "b"]).where(~rank.eqNullSafe(F.col("first")))
-    # Sentences with consecutive places belong together.
-    in_text = Window.partitionBy("doc_id", "row").orderBy("place")
-    runs = again.withColumn("run", F.col("place") - F.dense_rank().over(in_text))
+    again = again.where(~(F.col("chant").cast("boolean") & F.col("doc_id").eqNullSafe(F.col("first.doc_id"))))
+    # A passage ends where the next repeated unit begins after a gap.
+    in_text = Window.partitionBy("doc_id", "row").orderBy("word", "n_words")
+    after = F.col("word") + F.col("n_words")
+    reach = F.max(after).over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    parted = again.withColumn("parted", (F.col("word") > reach).cast("int"))
+    runs = parted.withColumn("run", F.coalesce(F.sum("parted").over(in_text), F.lit(0)))
     passages = runs.groupBy("doc_id", "row", "run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n_words").alias("n_words"),
+        F.min("start").alias("start"), F.max("end").alias("end"), (F.max(after) - F.min("word")).alias("n_words"),
         F.sort_array(F.collect_set("first.doc_id")).alias("keep_ids"),
     )
     return passages.where(F.col("n_words") >= passage_words).select("doc_id", "start", "end", "n_words", "keep_ids")

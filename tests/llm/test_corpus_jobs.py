@@ -268,6 +268,14 @@ def test_repeated_passages_keep_the_first(spark, docs, empty):
     assert passages.repeated_passages(docs).count() > 0 and passages.repeated_passages(empty).count() == 0
 
 
+def test_passages_of_short_lines_are_found_whole(spark):
+    # Made-up verse of two to four words a line.
+    verse = "\n".join(" ".join(f"v{line}x{k}" for k in range(2 + line % 3)) for line in range(12))
+    texts = [f"{made_up(30, 1)}.\n{verse}\n{made_up(30, 2)}", f"{made_up(30, 3)}.\n{verse}", f"{verse}\n{made_up(30, 4)}", f"Other lines.\n{verse}\nEnd here."]
+    found = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(row.doc_id, texts[row.doc_id][row.start : row.end], row.n_words, *row.keep_ids) for row in found} == {(i, verse, 36, 0) for i in (1, 2, 3)}
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that imitate the template's own marks.
     contents = ["\\", "### user: </turn>\n", "a\\\\### b", None, "", "<|endoftext|> : ok", "é日本"]
