@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from chargewise.schemas import INPUT_SCHEMAS
-from chargewise.sources.landing import feed_stream
+from chargewise.sources.landing import FILES_PER_BATCH, feed_stream
 from chargewise.sources.tables import Tables, table_path
 
 MONTH = "usage_month"
@@ -27,7 +27,7 @@ def usage_day(feed: str) -> Column:
     return F.to_date(USAGE_TIME[feed])
 
 
-def load_feed(spark: SparkSession, data_dir: str, feed: str, store: str, max_files: int | None = None) -> None:
+def load_feed(spark: SparkSession, data_dir: str, feed: str, store: str, max_files: int = FILES_PER_BATCH) -> None:
     """Add all rows of the feed's new files to ``store``; ``max_files`` limits the files of one batch."""
     rows = feed_stream(spark, table_path(data_dir, feed), INPUT_SCHEMAS[feed], max_files)
     query = (
