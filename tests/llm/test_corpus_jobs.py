@@ -282,10 +282,12 @@ def test_chat_round_trip(spark):
     rows = [(1, i, "assistant" if i % 2 else "user", text) for i, text in enumerate(contents)] + [(None, None, None, None), (2, 0, "user", "x"), (2, 0, "user", "x")]
     formatted = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
     tokenizer = chat.ChatTokenizer(chat.default_tokenizer_file())
-    for row in formatted.collect():
-        ids = np.array(row.input_ids)
-        assert tokenizer.read(ids) == [(role or "", text or "") for conv, _, role, text in rows if conv == row.conv_id]
-        assert len(row.loss_mask) == len(ids)
+    whole = defaultdict(list)
+    for row in formatted.orderBy("place").collect():
+        whole[row.conv_id] += row.input_ids
+        assert len(row.loss_mask) == len(row.input_ids)
+    for conv_id, ids in whole.items():
+        assert tokenizer.read(np.array(ids)) == [(role or "", text or "") for conv, _, role, text in rows if conv == conv_id]
     learned = sum(len(text or "") for text in contents[1::2])
     digests = {(row.conv_id, row.n_turns, row.loss_chars) for row in chat.read_back(formatted).collect()}
     assert digests == {(1, len(contents), learned), (None, 1, 0), (2, 2, 0)}
@@ -293,6 +295,19 @@ def test_chat_round_trip(spark):
         assert chat.unescape(chat.escape(content)) == content
 
 
+def test_long_conversations_are_never_one_row(spark):
+    # Made-up turns.
+    rows = [(1, i, "assistant" if i % 2 else "user", made_up(20, i)) for i in range(3000)] + [(2, 0, "user", "x")]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(5)
+    formatted = chat.format_conversations(table)
+    assert formatted.agg(F.max(F.size("input_ids"))).first()[0] < 1000
+    found = {row.conv_id: row for row in chat.read_back(formatted).collect()}
+    said = "".join(f"{role}\n{text}\n" for conv, _, role, text in rows if conv == 1)
+    learned = "".join(text for conv, _, role, text in rows if role == "assistant")
+    sha = [hashlib.sha256(text.encode()).hexdigest() for text in (said, learned)]
+    assert (found[1].n_turns, found[1].turns_sha256, found[1].loss_sha256, found[2].n_turns) == (3000, *sha, 1)
+
+
 def test_pipeline_keeps_columns_between_stages(spark, docs, empty):
     import corpus_pipeline
 
