@@ -30,6 +30,7 @@ from chargewise.functions.numeric import GB, round_quotient
 from chargewise.functions.rowtext import row_text_length
 from chargewise.schemas import LOCATION_SIZES
 from chargewise.session import new_state_dir
+from chargewise.sources.read_faults import repeat_if_cluster_fails, table_fault
 from chargewise.sources.user_tables import open_user_table
 
 SAMPLE_ROWS = 1000
@@ -134,22 +135,29 @@ def location_sizes(
     """One row per location: readable, total_rows, sample_rows, sample_chars.
 
     Locations are sized ``per_job`` at a time into a fresh folder below the
-    checkpoint root.  If a job fails on a table that opens but can't be read,
-    its locations are sized one by one and the bad ones become unreadable rows.
+    checkpoint root.  If a job fails because a table that opens can't be read,
+    its locations are halved until the bad ones are alone and become unreadable
+    rows.  Any other failure is the cluster's: the job is repeated and, if it
+    keeps failing, the error is raised and no location is written off.
     ``schemas`` gives the columns of locations whose files don't keep them.
     """
-    schemas = schemas or {}
     folder = new_state_dir(spark, "location_sizes")
-    for chunk in location_chunks(locations, per_job) or [[]]:
+
+    def size(chunk: list[str]) -> None:
         try:
-            _chunk_sizes(spark, data_dir, chunk, n, schemas).write.mode("append").parquet(folder)
-        except (PySparkException, Py4JJavaError):
-            for location in chunk:
-                try:
-                    _chunk_sizes(spark, data_dir, [location], n, schemas).write.mode("append").parquet(folder)
-                except (PySparkException, Py4JJavaError) as error:
-                    reason = f"read_failed: {type(error).__name__}"
-                    _unreadable_rows(spark, {location: reason}).write.mode("append").parquet(folder)
+            repeat_if_cluster_fails(lambda: _chunk_sizes(spark, data_dir, chunk, n, schemas or {}).write.mode("append").parquet(folder))
+        except (PySparkException, Py4JJavaError) as error:
+            fault = table_fault(error)
+            if fault is None:
+                raise
+            if len(chunk) == 1:
+                _unreadable_rows(spark, {chunk[0]: f"read_failed: {fault}"}).write.mode("append").parquet(folder)
+            else:
+                size(chunk[: len(chunk) // 2])
+                size(chunk[len(chunk) // 2 :])
+
+    for chunk in location_chunks(locations, per_job) or [[]]:
+        size(chunk)
     return spark.read.schema(LOCATION_SIZES).parquet(folder)
 
 

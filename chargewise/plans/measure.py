@@ -12,7 +12,8 @@ The run is split so that an interruption at any point can be resumed:
    ratios are appended to the cache in one job.
 3. A restart with the same state folder reuses the plan and the sized
    locations, and the cache append skips keys already saved, so no database
-   is measured twice and no partial database is ever saved.
+   is measured twice and no partial database is ever saved.  Locations that
+   could not be read are tried once more by every restart.
 """
 
 from __future__ import annotations
@@ -33,7 +34,6 @@ from chargewise.sources.ratio_cache import RatioCache, path_exists
 from chargewise.sources.tables import Tables
 
 DB_KEY = ["account_key", "database_name"]
-REJECT_COLUMNS = ["account_key", "database_name", "reason", "bad_tables", "first_bad_location"]
 
 
 class MeasurementStopped(RuntimeError):
@@ -72,7 +72,7 @@ def measure_ratios(
     plan = spark.read.parquet(f"{plan_dir}/plan")
     snapshot = spark.read.parquet(f"{plan_dir}/snapshot")
     sizes_dir = f"{state_dir}/location_sizes"
-    rejects_dir = f"{state_dir}/rejects"
+    done = {r["location"] for r in _location_estimates(spark, sizes_dir).where("readable").select("location").collect()}
 
     for b in range(batches):
         if stop_after is not None and b >= stop_after:
@@ -80,22 +80,11 @@ def measure_ratios(
         batch = plan.where((F.col("bucket") == b) & F.col("in_catalog")).join(cache.rows().select(*DB_KEY), DB_KEY, "left_anti")
         batch_dbs = batch.select(*DB_KEY).distinct()
         batch_tables = batch.where(F.col("location").isNotNull()).select(*DB_KEY, "table_id", "location")
-        needed = set(distinct_locations(batch_tables))
-        if needed and path_exists(spark, sizes_dir):
-            known = {r["location"] for r in spark.read.schema(LOCATION_SIZES).parquet(sizes_dir).select("location").collect()}
-            needed -= known
+        needed = set(distinct_locations(batch_tables)) - done
         for chunk in location_chunks(needed):
             location_sizes(spark, tables.data_dir, chunk).write.mode("append").parquet(sizes_dir)
-        estimates = with_table_bytes(
-            spark.read.schema(LOCATION_SIZES).parquet(sizes_dir)
-            if path_exists(spark, sizes_dir)
-            else spark.createDataFrame([], LOCATION_SIZES)
-        )
-        sizes = database_sizes(batch_dbs, batch_tables, estimates, params.unit_bytes)
-        bad = unreadable_databases(batch_tables, estimates).select(
-            *DB_KEY, F.lit("unreadable_table").alias("reason"), "bad_tables", "first_bad_location"
-        )
-        bad.write.mode("append").parquet(f"{rejects_dir}/batch={b}")
+        done |= needed
+        sizes = database_sizes(batch_dbs, batch_tables, _location_estimates(spark, sizes_dir), params.unit_bytes)
         ratios = ratio_from_sizes(sizes.where(F.col("readable")), snapshot)
         cache.append(ratios, run_tag=run_tag)
 
@@ -107,7 +96,7 @@ def measure_ratios(
             F.col("ratio").cast("double").alias("ratio"),
             "ratio_status",
         ),
-        rejects=_read_rejects(spark, plan_dir, rejects_dir),
+        rejects=_rejects(plan, _location_estimates(spark, sizes_dir)),
         state_dir=state_dir,
     )
 
@@ -151,21 +140,22 @@ def _write_plan(
     )
 
 
-def _read_rejects(spark: SparkSession, plan_dir: str, rejects_dir: str) -> DataFrame:
-    unlisted = (
-        spark.read.parquet(f"{plan_dir}/plan")
-        .where(~F.col("in_catalog"))
-        .select(
-            *DB_KEY,
-            F.lit("not_in_catalog").alias("reason"),
-            F.lit(None).cast("long").alias("bad_tables"),
-            F.lit(None).cast("string").alias("first_bad_location"),
-        )
-        .distinct()
-    )
-    if not path_exists(spark, rejects_dir):
-        return unlisted
-    unreadable = spark.read.parquet(rejects_dir).select(*REJECT_COLUMNS).distinct()
-    return unlisted.unionByName(unreadable)
+def _location_estimates(spark: SparkSession, sizes_dir: str) -> DataFrame:
+    """One row per location tried so far; a successful try counts more than a failed one."""
+    if not path_exists(spark, sizes_dir):
+        return with_table_bytes(spark.createDataFrame([], LOCATION_SIZES))
+    best = F.max(F.struct("readable", "total_rows", "sample_rows", "sample_chars", "error")).alias("best")
+    return with_table_bytes(spark.read.schema(LOCATION_SIZES).parquet(sizes_dir).groupBy("location").agg(best).select("location", "best.*"))
 
 
+def _rejects(plan: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Databases of the plan that have no ratio: the catalog doesn't list them, or a table can't be read."""
+    unlisted = plan.where(~F.col("in_catalog")).select(
+        *DB_KEY,
+        F.lit("not_in_catalog").alias("reason"),
+        F.lit(None).cast("long").alias("bad_tables"),
+        F.lit(None).cast("string").alias("first_bad_location"),
+    )
+    listed = plan.where(F.col("in_catalog") & F.col("location").isNotNull())
+    unreadable = unreadable_databases(listed, estimates).withColumn("reason", F.lit("unreadable_table"))
+    return unlisted.distinct().unionByName(unreadable)

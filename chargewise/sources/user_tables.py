@@ -8,13 +8,17 @@ A catalog ``location`` is one of
 
 A plain location that escapes the folder, and any table that does not exist or
 can't be opened, is *unreadable*; its databases are rejected from measurement
-rather than sized partially.
+rather than sized partially.  An error that says nothing about the table, such as
+a store that doesn't answer, is raised.
 """
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from chargewise.sources.read_faults import table_fault
 from chargewise.sources.tables import table_path
 
 FILE_FORMATS = ("parquet", "orc", "json")
@@ -57,5 +61,8 @@ def open_user_table(
         if file_format == "json":
             reader = reader.option("mode", "FAILFAST")
         return (reader.schema(schema) if schema else reader).load(path), None
-    except Exception as exc:  # a corrupt footer or an unsupported file: the table cannot be read
-        return None, f"unreadable: {type(exc).__name__}"
+    except (PySparkException, Py4JJavaError) as error:
+        fault = table_fault(error) or (isinstance(error, AnalysisException) and error.getCondition())
+        if not fault:
+            raise
+        return None, f"unreadable: {fault}"
