@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargewise.functions.naming import cache_prefix, ratio_file_name
+from chargewise.functions.naming import cache_key, cache_prefix, ratio_file_name
 from chargewise.functions.numeric import round_money
 from chargewise.plans.common import inputs
 from chargewise.session import new_run_dir, new_state_dir
@@ -73,23 +73,40 @@ def has_file_name(account_key) -> Column:
     return ratio_file_name(account_key).isNotNull() & cache_prefix(account_key).isNotNull()
 
 
-def exported_files(cache_rows: DataFrame) -> DataFrame:
-    """One legacy JSON document per account from the effective cache (non-null ratios)."""
+def _entries(cache_rows: DataFrame) -> DataFrame:
+    """Legacy keys and ratios of the effective cache (non-null ratios), with the file that holds them."""
     effective = effective_ratios(cache_rows).where(F.col("ratio").isNotNull() & has_file_name(F.col("account_key")))
-    prefix = cache_prefix(F.col("account_key"))
-    entries = effective.select(
-        "account_key", F.concat(prefix, F.lit("_"), F.col("database_name")).alias("key"), F.col("ratio").cast("decimal(18,2)").alias("ratio")
-    )
-    grouped = entries.groupBy("account_key").agg(
-        F.count(F.lit(1)).alias("entries"), F.map_from_entries(F.collect_list(F.struct("key", "ratio"))).alias("doc")
-    )
-    return grouped.select(
-        "account_key", ratio_file_name(F.col("account_key")).alias("file_name"), "entries", F.to_json("doc").alias("content")
+    return effective.select(
+        "account_key",
+        ratio_file_name(F.col("account_key")).alias("file_name"),
+        cache_key("account_key", "database_name").alias("key"),
+        F.col("ratio").cast("decimal(18,2)").alias("ratio"),
     )
 
 
+def _documents(entries: DataFrame, *keys: str) -> DataFrame:
+    """The entries of each group as one JSON object."""
+    pairs = F.map_from_entries(F.collect_list(F.struct("key", "ratio")))
+    return entries.groupBy(*keys).agg(F.count(F.lit(1)).alias("entries"), F.to_json(pairs).alias("content"))
+
+
+def exported_files(cache_rows: DataFrame) -> DataFrame:
+    """One legacy JSON document per account."""
+    return _documents(_entries(cache_rows), "account_key", "file_name")
+
+
+def shared_files(cache_rows: DataFrame) -> DataFrame:
+    """One legacy JSON document per file.
+
+    Accounts that differ only after the region share a file; where they share a
+    database name too, the ratio of the first account counts.
+    """
+    entries = _entries(cache_rows).groupBy("file_name", "key").agg(F.min_by("ratio", "account_key").alias("ratio"))
+    return _documents(entries, "file_name")
+
+
 def export_ratio_files(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Write the effective cache as one legacy JSON file per account; returns the files' rows.
+    """Write the effective cache as legacy JSON files; returns one row per account with its document.
 
     Accounts whose key has no region can't have a file; they are listed with a reason.
     """
@@ -97,8 +114,8 @@ def export_ratio_files(spark: SparkSession, data_dir: str, state_dir: str | None
     state_dir = new_run_dir(state_dir or new_state_dir(spark, "export_ratio_files"))
     unnamed = t.ratio_cache.where(~has_file_name(F.col("account_key"))).select("account_key").distinct()
     unnamed.withColumn("reason", F.lit("no_region_in_account_key")).write.parquet(f"{state_dir}/rejected_accounts")
-    files = exported_files(t.ratio_cache)
-    files.write.parquet(f"{state_dir}/files_table")
+    exported_files(t.ratio_cache).write.parquet(f"{state_dir}/accounts_table")
+    shared_files(t.ratio_cache).write.parquet(f"{state_dir}/files_table")
     files = spark.read.parquet(f"{state_dir}/files_table")
     parts = f"{state_dir}/parts"
     files.select("file_name", "content").repartition("file_name").write.partitionBy("file_name").text(parts)
@@ -114,4 +131,4 @@ def export_ratio_files(spark: SparkSession, data_dir: str, state_dir: str | None
         if written:
             fs.mkdirs(jvm.org.apache.hadoop.fs.Path(f"{state_dir}/files"))
             fs.rename(written[0], jvm.org.apache.hadoop.fs.Path(f"{state_dir}/files/{name}"))
-    return files
+    return spark.read.parquet(f"{state_dir}/accounts_table")

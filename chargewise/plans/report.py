@@ -35,7 +35,7 @@ from chargewise.schemas import REPORT, REPORT_COLUMNS
 from chargewise.session import new_run_dir, new_state_dir
 from chargewise.settings import ReportParams
 from chargewise.sources.ratio_cache import RatioCache, effective_ratios
-from chargewise.sources.report_csv import read_csv, write_csv
+from chargewise.sources.report_csv import REPORT_FILE, read_csv, replace_file, write_csv
 from chargewise.sources.tables import Tables
 
 DB_KEY = ["account_key", "database_name"]
@@ -152,16 +152,21 @@ def write_report_csv(
     state_dir: str | None = None,
     cache_dir: str | None = None,
     csv_names: dict[str, str] | None = None,
+    csv_path: str | None = None,
 ) -> DataFrame:
-    """Run the consolidated report and return its CSV file read back.
+    """Run the consolidated report, write it to the one file ``csv_path`` and return that file read back.
 
+    An older report at that path is overwritten once the new one is complete; by default
+    it is ``report.csv`` in the state folder, where each run also keeps its own copy.
     ``csv_names`` maps report columns to the headers that the file's readers expect.
     """
     tables = inputs(spark, data_dir)
     params = params_for(tables, as_of, start, end, all_databases, deny_list)
     state_dir = state_dir or new_state_dir(spark, "write_report_csv")
     run = run_report(spark, tables, params, _cache_for(spark, tables, state_dir, cache_dir), state_dir, csv_names=csv_names)
-    return read_csv(spark, run.csv_path)
+    csv_path = csv_path or f"{state_dir}/{REPORT_FILE}"
+    replace_file(spark, run.csv_path, csv_path)
+    return read_csv(spark, csv_path)
 
 
 def measure_database_ratios(

@@ -37,7 +37,7 @@ from chargewise.operators.sizing import database_sizes, distinct_locations, loca
 from chargewise.operators.storage import current_storage, daily_storage_bytes
 from chargewise.plans.common import inputs
 from chargewise.schemas import REPORT_COLUMNS
-from chargewise.session import new_state_dir
+from chargewise.session import new_run_dir, new_state_dir
 from chargewise.sources.ratio_cache import RatioCache, effective_ratios, path_exists
 from chargewise.sources.report_csv import CSV_OPTIONS
 from chargewise.sources.tables import Tables
@@ -106,10 +106,19 @@ def run_rollups(t: Tables, runs: DataFrame, folder: str) -> tuple[DataFrame, Dat
     return t.spark.read.parquet(f"{folder}/daily_bytes"), t.spark.read.parquet(f"{folder}/daily_credits")
 
 
-def scheduled_report_runs(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """The consolidated report of every valid requested run, in run order, over one growing cache."""
+def scheduled_report_runs(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, cache_dir: str | None = None
+) -> DataFrame:
+    """The consolidated report of every valid requested run, in run order, over one growing cache.
+
+    The job can be called again and again: ratios measured by an earlier call stay in
+    ``cache_dir`` (by default in the state folder) and aren't measured again.
+    """
     t = inputs(spark, data_dir)
     state_dir = state_dir or new_state_dir(spark, "scheduled_report_runs")
+    cache = RatioCache(spark, t.ratio_cache, cache_dir or f"{state_dir}/ratio_cache")
+    original = cache.rows()
+    state_dir = new_run_dir(state_dir)
     resolved = resolved_runs(t.report_runs)
     resolved.where(F.col("status") == "invalid").select("run_id", "reason").write.parquet(f"{state_dir}/rejected_runs")
     runs = resolved.where(F.col("status") == "valid").select(
@@ -135,7 +144,6 @@ def scheduled_report_runs(spark: SparkSession, data_dir: str, state_dir: str | N
     )
     in_list = snap_accounts.where(~F.col("all_databases")).join(t.scope_list.select(*DB_KEY).distinct(), "account_key")
     candidates = in_all.select("run_id", *DB_KEY).unionByName(in_list.select("run_id", *DB_KEY)).distinct()
-    original = t.ratio_cache
     fresh = candidates.join(original.select(*DB_KEY), DB_KEY, "left_anti")
     fresh.write.parquet(f"{state_dir}/candidates")
     fresh = spark.read.parquet(f"{state_dir}/candidates")
@@ -171,10 +179,7 @@ def scheduled_report_runs(spark: SparkSession, data_dir: str, state_dir: str | N
     measured.write.parquet(f"{state_dir}/new_ratios")
     measured = spark.read.parquet(f"{state_dir}/new_ratios")
 
-    # Append new ratios in run order, as the runs would have.
-    cache = RatioCache(spark, original, f"{state_dir}/ratio_cache")
-    for row in measured.select("first_run").distinct().orderBy("first_run").collect():
-        cache.append(measured.where(F.col("first_run") == row["first_run"]), run_tag=f"run-{row['first_run']}")
+    cache.append(measured, run_tag=F.concat(F.lit("run-"), F.col("first_run")))
 
     # Price every run in one plan, then keep databases with a ratio at that run.
     periods = runs.select(F.col("run_id").alias("period_id"), "start", "end", "as_of")

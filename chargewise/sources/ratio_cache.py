@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargewise.schemas import RATIO_CACHE, RATIO_CACHE_APPEND
@@ -81,12 +81,12 @@ class RatioCache:
     def effective(self) -> DataFrame:
         return effective_ratios(self.rows())
 
-    def append(self, new_rows: DataFrame, run_tag: str = "", measured_at: datetime | None = None) -> None:
+    def append(self, new_rows: DataFrame, run_tag: str | Column = "", measured_at: datetime | None = None) -> None:
         """Save new entries; keys already present are skipped, existing rows never change.
 
         ``new_rows`` has the cache key, ``ratio`` and ``ratio_status``, and
         optionally ``size_gb`` and ``compressed_gb``, which are kept beside
-        the entry together with ``run_tag`` so a run can list what it saved.
+        the entry together with ``run_tag`` (one for all rows, or a column) so a run can list what it saved.
         One call is one Spark job: its files appear together on commit, so an
         interrupted append saves nothing.
         """

@@ -62,6 +62,16 @@ def write_csv(spark: SparkSession, report: DataFrame, folder: str, file_name: st
     return f"{folder}/{file_name}"
 
 
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Give the file ``target`` the content of ``source``, whether it exists or not."""
+    source_path, source_fs = _fs(spark, source)
+    target_path, target_fs = _fs(spark, target)
+    if target_fs.exists(target_path) and target_fs.getFileStatus(target_path).isDirectory():
+        raise IsADirectoryError(f"{target} is a folder, not a report file")
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy(source_fs, source_path, target_fs, target_path, False, True, conf)
+
+
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a report file back with the report schema."""
     raw = spark.read.schema(REPORT).options(**CSV_READ_OPTIONS).option("mode", "FAILFAST").csv(path)
