@@ -16,6 +16,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
 MONEY = DecimalType(18, 2)
@@ -179,3 +180,12 @@ LOCATION_SIZES = _struct(
     ("sample_chars", LongType()),
     ("error", StringType()),
 )
+
+# Size of each file of a user table, kept between runs.
+FILE_SIZES = _struct(
+    ("path", StringType()),
+    ("modified", TimestampType()),
+    ("length", LongType()),
+    ("total_rows", LongType()),
+    ("table_bytes", LongType()),
+)
