@@ -189,3 +189,10 @@ FILE_SIZES = _struct(
     ("total_rows", LongType()),
     ("table_bytes", LongType()),
 )
+
+# Storage of a database and day with the time during which it was the latest known.
+STORAGE_VERSIONS = _struct(
+    *[(f.name, f.dataType) for f in STORAGE_HISTORY.fields if f.name != "loaded_at"],
+    ("known_from", TimestampNTZType()),
+    ("known_to", TimestampNTZType()),
+)

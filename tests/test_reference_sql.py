@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from chargewise.plans import billing, catalog_jobs, cost_jobs, ingest, metering_jobs, report, runs, size_history, sizing_jobs, storage_jobs
+from chargewise.plans import billing, catalog_jobs, cost_jobs, ingest, metering_jobs, report, runs, size_history, sizing_jobs, storage_jobs, storage_versions
 from chargewise.streaming import jobs as streaming_jobs
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows
@@ -67,6 +67,7 @@ CASES = [
     (sizing_jobs, "table_size_ranking", 0.02),
     (sizing_jobs, "sample_rows", 0),
     (size_history, "table_size_history", 0),
+    (storage_versions, "storage_as_known", 0),
     (ingest, "partition_usage_feeds", 0),
     (ingest, "ingest_storage_history", 0),
     (ingest, "ingest_warehouse_metering", 0),
