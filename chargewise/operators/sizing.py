@@ -24,7 +24,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, MapType, StructType, VariantType
+from pyspark.sql.types import AtomicType, MapType, StructField, StructType, VariantType
 
 from chargewise.functions.numeric import GB, round_quotient
 from chargewise.functions.rowtext import row_text_length
@@ -57,15 +57,15 @@ def _contains_map(dtype) -> bool:
     return element is not None and _contains_map(element)
 
 
+def orderable(field: StructField) -> Column:
+    """The field's column, or its JSON text if its values can't be compared."""
+    column = F.col(f"`{field.name}`")
+    return F.to_json(F.to_variant_object(column)) if _contains_map(field.dataType) else column
+
+
 def ordering_columns(schema: StructType) -> list[Column]:
     """All columns ascending, nulls first; unorderable values order by their JSON text."""
-    cols = []
-    for f in schema.fields:
-        c = F.col(f"`{f.name}`")
-        if _contains_map(f.dataType):
-            c = F.to_json(F.to_variant_object(c))
-        cols.append(c.asc_nulls_first())
-    return cols
+    return [orderable(field).asc_nulls_first() for field in schema.fields]
 
 
 def _grouped_first_rows(df: DataFrame, n: int) -> DataFrame:
