@@ -13,6 +13,7 @@ from chargewise.plans.storage_jobs import DAILY_STORAGE_GB_SQL
 from chargewise.schemas import SIZE_LOG
 from chargewise.session import new_state_dir
 from chargewise.sources.ratio_cache import path_exists
+from chargewise.sources.tables import Tables
 
 DB_KEY = ["account_key", "database_name"]
 
@@ -77,6 +78,15 @@ def uncompressed_by_day(days: DataFrame, table_catalog: DataFrame, size_log: Dat
     )
 
 
+def database_size_days(tables: Tables, size_log: DataFrame) -> DataFrame:
+    """Each database's listed tables, uncompressed and compressed GB per usage day."""
+    compressed = daily_storage(current_storage(tables.storage_history))
+    history = uncompressed_by_day(compressed, tables.table_catalog, size_log).join(
+        compressed.select(*DB_KEY, "usage_date", F.col("total_gb").alias("compressed_gb")), [*DB_KEY, "usage_date"]
+    )
+    return history.select(*DB_KEY, "usage_date", "tables", round_quotient(F.col("bytes"), GB).alias("uncompressed_gb"), "compressed_gb")
+
+
 def table_size_history(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Each database's uncompressed and compressed GB per usage day.
 
@@ -90,17 +100,12 @@ def table_size_history(spark: SparkSession, data_dir: str, state_dir: str | None
     log = t.size_log
     if path_exists(spark, own_log):
         log = log.unionByName(spark.read.schema(SIZE_LOG).parquet(own_log))
-    compressed = daily_storage(current_storage(t.storage_history))
-    history = uncompressed_by_day(compressed, t.table_catalog, log).join(
-        compressed.select(*DB_KEY, "usage_date", F.col("total_gb").alias("compressed_gb")), [*DB_KEY, "usage_date"]
-    )
+    history = database_size_days(t, log)
     present = location_sizes(spark, data_dir, distinct_locations(t.table_catalog))
     present.withColumn("measured_at", F.current_timestamp().cast("timestamp_ntz")).select(
         *[f.name for f in SIZE_LOG.fields]
     ).write.mode("append").parquet(own_log)
-    return history.select(
-        *DB_KEY, "usage_date", "tables", round_quotient(F.col("bytes"), GB).alias("uncompressed_gb"), "compressed_gb"
-    )
+    return history
 
 
 # Reference SQL (DuckDB): every table's latest size looked up for every usage day.

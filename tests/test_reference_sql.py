@@ -6,7 +6,20 @@ import os
 
 import pytest
 
-from chargewise.plans import billing, catalog_jobs, cost_jobs, ingest, metering_jobs, report, runs, size_history, sizing_jobs, storage_jobs, storage_versions
+from chargewise.plans import (
+    billing,
+    catalog_jobs,
+    cost_jobs,
+    ingest,
+    metering_jobs,
+    report,
+    runs,
+    size_history,
+    sizing_jobs,
+    storage_jobs,
+    storage_versions,
+    warehouse_activity,
+)
 from chargewise.streaming import jobs as streaming_jobs
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows
@@ -32,6 +45,8 @@ CASES = [
     (metering_jobs, "overlapping_metering_intervals", 0),
     (metering_jobs, "heavy_hitter_warehouses", 0),
     (metering_jobs, "credit_anomaly_days", 1e-7),
+    (warehouse_activity, "warehouse_activity_sessions", 0),
+    (warehouse_activity, "database_last_use", 0),
     (cost_jobs, "attribute_credits", 0),
     (cost_jobs, "database_monthly_cost", 0),
     (cost_jobs, "unattributed_credits", 1e-9),
