@@ -17,6 +17,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from chargewise.schemas import INPUT_SCHEMAS
 from chargewise.sources.landing import FILES_PER_BATCH, feed_stream
 from chargewise.sources.tables import Tables, table_path
+from chargewise.sources.versioned import FILES_PER_MONTH
 
 MONTH = "usage_month"
 # The column that tells a row's usage day.
@@ -28,10 +29,15 @@ def usage_day(feed: str) -> Column:
 
 
 def load_feed(spark: SparkSession, data_dir: str, feed: str, store: str, max_files: int = FILES_PER_BATCH) -> None:
-    """Add all rows of the feed's new files to ``store``; ``max_files`` limits the files of one batch."""
+    """Add all rows of the feed's new files to ``store``; ``max_files`` limits the files of one batch.
+
+    A batch adds at most ``FILES_PER_MONTH`` files to a month, however many tasks read it.
+    """
     rows = feed_stream(spark, table_path(data_dir, feed), INPUT_SCHEMAS[feed], max_files)
+    share = F.pmod(F.xxhash64(*rows.columns), F.lit(FILES_PER_MONTH))
     query = (
         rows.withColumn(MONTH, F.trunc(usage_day(feed), "month"))
+        .repartition(MONTH, share)
         .writeStream.partitionBy(MONTH)
         .format("parquet")
         .option("path", f"{store}/{feed}")

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 COMMIT_MARKER = "_COMMITTED"
+#: Files that one batch writes for a month at most, however many tasks it has.
+FILES_PER_MONTH = 16
 
 
 class VersionedTable:
@@ -148,7 +150,8 @@ class MonthlyVersionedTable:
         """
         staged = f"{self.path}/staged-{uuid.uuid4().hex[:12]}"
         tagged = batch.select(*[f.name for f in self.schema.fields]).withColumn("_month", self._month())
-        tagged.write.partitionBy("_month").parquet(staged)
+        share = F.pmod(F.xxhash64(*self.schema.fieldNames()), F.lit(FILES_PER_MONTH))
+        tagged.repartition("_month", share).write.partitionBy("_month").parquet(staged)
         folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staged)
         fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         names = [status.getPath().getName() for status in fs.listStatus(folder)]
