@@ -86,9 +86,13 @@ def _grouped_first_rows(df: DataFrame, n: int) -> DataFrame:
 def first_rows(df: DataFrame, n: int = SAMPLE_ROWS) -> DataFrame:
     """The first ``n`` rows in ascending order of all columns.
 
-    The first column alone tells the largest value that the sample can hold there;
-    rows beyond it are dropped before whole rows are sorted.
+    If there are no more partitions than groups, each is a group of its own, and
+    Spark's top-n does the same without sorting them.  Otherwise the first column alone
+    tells the largest value that the sample can hold there; rows beyond it are dropped
+    before whole rows are sorted.
     """
+    if df.rdd.getNumPartitions() <= SCAN_GROUPS:
+        return df.orderBy(*ordering_columns(df.schema)).limit(n)
     first = df.schema.fields[0]
     if isinstance(first.dataType, AtomicType) and not _contains_map(first.dataType):
         value = F.col(f"`{first.name}`")

@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 # Settings that every job relies on: adaptive execution for runtime re-planning
 # (partition coalescing, skew-join splitting, broadcast switching), exact ANSI
-# arithmetic, and a fixed UTC session zone so dates never shift.
+# arithmetic, a fixed UTC session zone so dates never shift, and state of streams
+# on local disk instead of in the executors' memory.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -16,6 +17,7 @@ DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

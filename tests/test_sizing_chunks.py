@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from chargewise.operators import sizing
 from chargewise.operators.sizing import distinct_locations, location_chunks, location_sizes
 from chargewise.sources.tables import Tables
 from tests.conftest import data_root
@@ -23,3 +24,10 @@ def test_chunked_sizes_equal_one_plan(spark):
     assert one == chunked
     assert len(one) == len(set(locations))
     assert {r[0]: r[1] for r in one}["no_such_table"] is False
+
+
+def test_first_rows_by_groups_of_partitions(spark, monkeypatch):
+    table = spark.range(3000).selectExpr("IF(id % 9 = 0, NULL, id % 50) AS a", "map('k', id) AS b", "id AS c").repartition(20)
+    plain = sizing.first_rows(table, 400).collect()
+    monkeypatch.setattr(sizing, "SCAN_GROUPS", 3)
+    assert sizing.first_rows(table, 400).collect() == plain and len(plain) == 400
