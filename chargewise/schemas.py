@@ -7,6 +7,7 @@ columns drift fails loudly at read time instead of producing wrong sums.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DateType,
     DecimalType,
@@ -196,3 +197,10 @@ STORAGE_VERSIONS = _struct(
     ("known_from", TimestampNTZType()),
     ("known_to", TimestampNTZType()),
 )
+
+# Sketches of the warehouses in use.
+WAREHOUSE_SKETCHES = _struct(
+    ("account_key", StringType()),
+    ("day", DateType()),
+    ("warehouses", BinaryType()),
+)

@@ -19,6 +19,7 @@ from chargewise.plans import (
     storage_jobs,
     storage_versions,
     warehouse_activity,
+    warehouse_retention,
 )
 from chargewise.streaming import jobs as streaming_jobs
 from tests.conftest import data_root
@@ -47,6 +48,7 @@ CASES = [
     (metering_jobs, "credit_anomaly_days", 1e-7),
     (warehouse_activity, "warehouse_activity_sessions", 0),
     (warehouse_activity, "database_last_use", 0),
+    (warehouse_retention, "warehouses_kept_and_lost", 0),
     (cost_jobs, "attribute_credits", 0),
     (cost_jobs, "database_monthly_cost", 0),
     (cost_jobs, "unattributed_credits", 1e-9),
