@@ -40,6 +40,7 @@ class LineRuns:
         self.spark, self.folder, self.min_docs, self.merge_at = spark, folder, min_docs, merge_at
         runs = StructType.fromDDL("level int, path string, buckets int, id_type string, batches array<string>")
         self.listed = VersionedTable(spark, f"{folder}/runs", runs)
+        self.named: set[str] = set()
 
     def _write(self, counts: DataFrame, level: int, batches: list[str]) -> tuple:
         buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
@@ -55,8 +56,14 @@ class LineRuns:
             f"CREATE TABLE IF NOT EXISTS {name} (line_a BIGINT, line_b BIGINT, documents BIGINT, last_id {id_type}) USING parquet "
             f"CLUSTERED BY (line_a, line_b) SORTED BY (line_a, line_b) INTO {buckets} BUCKETS LOCATION '{path}'"
         )
+        self.named.add(name)
         return name
 
+    def unregister(self) -> None:
+        """Take the runs' names out of the catalog; their files stay, and later calls name them again."""
+        while self.named:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.named.pop()}")
+
     def _counts(self, run: tuple, least: int = 1) -> DataFrame:
         """A run's lines found in at least so many documents."""
         return self.spark.table(self._table(run)).where(F.col("documents") >= least)
@@ -153,6 +160,7 @@ def drop_frequent_lines(
     for number in range(batches):
         runs.add(lines.where(F.col("part") == number), str(number))
     frequent = stored(runs.frequent(), "frequent_lines")
+    runs.unregister()
     shared = keep_listed(lines, "line_a", frequent).join(frequent, LINE).where(~F.col("id").eqNullSafe(F.col("last_id")))
     drops = stored(shared.groupBy(*ROW).agg(F.sort_array(F.collect_set("place")).alias("places")), "dropped_lines")
 

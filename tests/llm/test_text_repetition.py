@@ -71,6 +71,7 @@ def test_shared_lines_stay_in_the_last_document_only(docs, empty):
         got = kept.select("doc.doc_id", "n_lines", "n_dropped", "kept_text").collect()
         assert Counter(map(tuple, got)) == Counter(expected)
     assert sum(row[2] for row in expected) > 100
+    assert not [table.name for table in docs.sparkSession.catalog.listTables() if table.name.startswith("line_run")]
     assert frequent_lines.drop_frequent_lines(empty).count() == 0
 
 
@@ -81,6 +82,7 @@ def test_line_runs_last_and_take_each_batch_once(spark, docs, tmp_path):
         batch = lines.where(F.pmod(F.coalesce("id", F.lit(-1)), F.lit(6)) == number)
         store = frequent_lines.LineRuns(spark, folder, merge_at=2)  # opened anew for every batch
         store.add(batch, f"day {number}")
+        store.unregister()
         store.add(batch, f"day {number}")
     assert len(store.listed.read().collect()) == 2
     got = {(row.line_a, row.last_id) for row in store.frequent().collect()}
