@@ -10,6 +10,11 @@ whole corpus could not be cut into tasks.  The forest here has one tree for each
 neighbourhood: texts that agree in some band of min-wise hashes, and whatever
 those agree with.  A pair at the least similarity misses all bands with a
 probability of 6e-10, more similar pairs with a lower one.
+
+Unrelated texts that share a header are chained into neighbourhoods that grow
+with the corpus, though few of them agree in any one band.  A neighbourhood too
+large for one task is therefore compared band by band where that takes fewer
+texts than comparing it in blocks.
 """
 
 from __future__ import annotations
@@ -28,8 +33,9 @@ from chargewise.llm.words import find_words, mix, shingles, text_blocks
 #: Least similarity, in percent: shared runs over all runs of both texts.
 LEAST_PERCENT = 75
 BANDS, BAND_HASHES = 56, 4
-#: Texts of one neighbourhood that a task compares with each other.
+#: Texts that a task compares with each other, and runs of words that they have together.
 TREE_TEXTS = 3_000
+TREE_RUNS = 8_000_000
 LEAF = 32
 
 _HASHES = (mix(np.arange(1_000, 1_000 + BANDS * BAND_HASHES, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -147,6 +153,33 @@ def compare_neighbourhoods(texts: DataFrame) -> DataFrame:
     return texts.groupBy("cell").applyInArrow(link, "a long, b long")
 
 
+def comparison_cells(near: DataFrame, agreed: DataFrame) -> DataFrame:
+    """Assign texts to cells of bounded size, so that texts which agree in a band share a cell.
+
+    ``near`` has the neighbourhood (``root``) and ``n_shingles`` of each ``doc_id``,
+    ``agreed`` each ``band`` that a ``doc_id`` shares with others.  A group is a whole
+    neighbourhood or the texts of one band in it; a cell compares two blocks of a group.
+    """
+    n_blocks = F.ceil(F.greatest(F.count("*") / (TREE_TEXTS / 2), F.sum("n_shingles") / (TREE_RUNS / 2))).cast("int")
+    whole = stored(near.groupBy("root").agg(F.count("*").alias("texts"), n_blocks.alias("blocks")), "neighbourhood-sizes")
+    large = near.join(whole.where("blocks > 1").select("root"), "root")
+    banded = stored(agreed.join(large, "doc_id").select("doc_id", "root", "band", "n_shingles"), "large-neighbourhoods")
+    # Near copies agree in many bands; of bands with the same texts, one is enough.
+    same = [F.bit_xor(F.xxhash64("doc_id", F.lit(salt))).alias(f"texts_{salt}") for salt in (1, 2)]
+    bands = banded.groupBy("root", "band").agg(F.count("*").alias("texts"), n_blocks.alias("blocks"), *same)
+    bands = stored(bands.groupBy("root", "texts", "blocks", "texts_1", "texts_2").agg(F.min("band").alias("band")), "distinct-bands")
+    by_band = bands.groupBy("root").agg(F.sum(F.col("texts") * F.col("blocks")).alias("sent"))
+    by_band = stored(by_band.join(whole, "root").where("sent < texts * blocks").select("root"), "compared-by-band")
+
+    in_whole = near.join(whole, "root").join(by_band, "root", "left_anti").withColumn("band", F.lit(None).cast("long"))
+    in_bands = banded.join(by_band, "root", "left_semi").join(bands.select("band", "blocks"), "band")
+    columns = ["doc_id", "root", "band", "blocks"]
+    members = in_whole.select(columns).unionByName(in_bands.select(columns))
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    pairs = members.select("doc_id", "root", "band", block.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    return pairs.select("doc_id", F.struct("root", "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).alias("cell"))
+
+
 def similar_groups(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """For every row with an integer id: ``n_shingles`` and ``component_id``, the smallest connected id.
 
@@ -159,21 +192,16 @@ def similar_groups(docs: DataFrame, text_col: str = "text", id_col: str = "doc_i
     usable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
 
     # Equal sets are one text from here on.
-    sets = stored(usable.groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")), "text-sets")
+    sets = usable.groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
+    sets = stored(sets, "text-sets")
     keys = sets.select(F.col("first_id").alias("doc_id"), F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
     shared = stored(shared.select("band", "least"), "shared-bands")
-    agree = keep_listed(keys, "band", shared).join(shared, "band").where("doc_id > least").select(F.col("doc_id").alias("a"), F.col("least").alias("b"))
-    near = stored(connected_groups(agree), "neighbourhoods")
-
-    # Large neighbourhoods are cut into blocks, and a cell compares each pair of blocks.
-    sizes = near.groupBy("root").agg(F.ceil(F.count("*") / (TREE_TEXTS / 2)).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    cells = near.join(sizes, "root").select(
-        F.col("node").alias("doc_id"), "root", block.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    )
-    cells = cells.select("doc_id", F.struct("root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).alias("cell"))
-    cells = stored(cells, "cells")
+    agreed = stored(keep_listed(keys, "band", shared).join(shared, "band"), "agreeing-texts")
+    roots = connected_groups(agreed.where("doc_id > least").select(F.col("doc_id").alias("a"), F.col("least").alias("b")))
+    sized = sets.groupBy(F.col("first_id").alias("doc_id")).agg(F.max("n_shingles").alias("n_shingles"))
+    near = stored(roots.withColumnRenamed("node", "doc_id").join(sized, "doc_id"), "neighbourhoods")
+    cells = stored(comparison_cells(near, agreed), "cells")
     texts = keep_listed(named, "doc_id", cells.select("doc_id")).join(cells, "doc_id")
     links = compare_neighbourhoods(texts.select("cell", "doc_id", "text"))
 
