@@ -136,17 +136,20 @@ class LicenseScanner:
         found_words = text.encode("utf-8", "surrogatepass").translate(_TO_WORDS).split()
         words = f" {b' '.join(found_words).decode('latin-1')} "
         places, names, others, tagged = [], set(), set(), False
+        counted, n_before = 0, 0  # words are counted on from the end of the match before
         for end, phrase in self.automaton.iter(words):
             if phrase == TAG:
                 tagged = True
             elif phrase in NAMES:
-                places.append(words.count(" ", 0, end - len(phrase) - 1))
+                n_before += words.count(" ", counted, end)
+                counted = end
+                places.append(n_before - 1 - phrase.count(" "))
                 names.add(NAMES[phrase])
             else:
                 others.add(NOTICES[phrase])
         expressions = []
         if tagged:
-            expressions = [postfix for match in _TAG_LINE.finditer(text) if (postfix := to_postfix(match[1]))]
+            expressions = [postfix for match in _TAG_LINE.finditer(text) if (postfix := to_postfix(match[1])) and any(map(label_of, postfix))]
             others.update(label for postfix in expressions for name in postfix if (label := label_of(name)))
         # A tag is meant for machines and settles it; each phrase halves the doubt that is left.
         permissive = all(map(can_comply, expressions)) if expressions else None
@@ -166,7 +169,8 @@ SCAN_SCHEMA = (
 def scan_licenses(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """Licences named in every text; null texts count as empty.
 
-    ``permissive`` says whether all tags can be met with permissive licences; malformed tags don't count.
+    ``permissive`` says whether all tags can be met with permissive licences; malformed tags and
+    those without a known identifier don't count.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
