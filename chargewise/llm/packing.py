@@ -40,40 +40,42 @@ class Pattern(NamedTuple):
 def fix_dominating_sets(counts: dict[int, int], capacity: int) -> tuple[list[Pattern], dict[int, int]]:
     """Sequences that some best packing contains, and the counts that remain.
 
-    Taking the longest piece, a set with it is fixed if it dominates every other:
-    alone if nothing fits beside it; with a piece that fills the sequence exactly;
-    or with the longest piece that fits, if no two pieces that fit together are
-    longer than it and no three fit.
+    From the longest piece down, a set with the piece is fixed if it dominates every
+    other: alone if nothing fits beside it; with a piece that fills the sequence
+    exactly; or with the longest piece that fits, if no two pieces that fit together
+    are longer than it and no three fit.  Pieces for which no set dominates stay,
+    and count as partners of the shorter ones.
     """
     left = {size: n for size, n in counts.items() if n}
     order = sorted(left)
-    fixed, kept = [], {}
-    while order:
-        size = order[-1]
+    fixed = []
+
+    def fix(times: int, *items: tuple[int, int]) -> None:
+        fixed.append(Pattern(times, items))
+        for size, each in items:
+            left[size] -= times * each
+            if not left[size]:
+                del left[size]
+                order.pop(bisect_left(order, size))
+
+    for size in sorted(left, reverse=True):
         room = capacity - size
-        n = left[size]
-        at = bisect_left(order, room + 1) - 1
-        partner = order[at] if at >= 0 else None
-        if partner == size and n == 1:  # no second piece of this length
-            partner = order[at - 1] if at else None
-        if partner is None:
-            fixed.append(Pattern(n, ((size, 1),)))
-            order.pop()
-            continue
-        smallest = order[0]
-        second = smallest if left[smallest] > 1 else (order[1] if len(order) > 1 else capacity)
-        only_one_fits = smallest + second > room
-        if partner != room and not only_one_fits and not _pair_dominates(order, left, room, partner):
-            kept[size] = n
-            order.pop()
-            continue
-        times = n // 2 if partner == size else min(n, left[partner])
-        fixed.append(Pattern(times, ((size, 2),) if partner == size else ((size, 1), (partner, 1))))
-        for used, by in ((size, 2 * times),) if partner == size else ((size, times), (partner, times)):
-            left[used] -= by
-            if not left[used]:
-                order.pop(bisect_left(order, used))
-    return fixed, kept
+        while n := left.get(size, 0):
+            at = bisect_left(order, room + 1) - 1
+            if at >= 0 and order[at] == size and n == 1:  # no second piece of this length
+                at -= 1
+            if at < 0:
+                fix(n, (size, 1))
+                continue
+            partner, smallest = order[at], order[0]
+            second = smallest if left[smallest] > 1 else (order[1] if len(order) > 1 else capacity)
+            if partner != room and smallest + second <= room and not _pair_dominates(order, left, room, partner):
+                break
+            if partner == size:
+                fix(n // 2, (size, 2))
+            else:
+                fix(min(n, left[partner]), (size, 1), (partner, 1))
+    return fixed, left
 
 
 def _pair_dominates(order: list[int], left: dict[int, int], room: int, partner: int) -> bool:
@@ -122,9 +124,14 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[Pattern]:
 
 
 def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[Pattern]:
-    """Sequences for all pieces, given how many there are of each length."""
+    """Sequences for all pieces, given how many there are of each length.
+
+    Best-fit is not monotone: now and then it needs one sequence more for the pieces
+    that the reduction leaves than it saves, so the shorter of both plans is taken.
+    """
     fixed, rest = fix_dominating_sets(counts, capacity)
-    return fixed + best_fit(rest, capacity)
+    plans = fixed + best_fit(rest, capacity), best_fit(counts, capacity)
+    return min(plans, key=lambda plan: sum(pattern.times for pattern in plan))
 
 
 class _Slots:
