@@ -22,7 +22,12 @@ from chargewise.llm.words import LETTERS_AND_DIGITS, Words, find_words, shingles
 
 #: Insults that count as terms even where few labelled texts hold them.
 KNOWN_TERMS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
-#: Most learned terms, best first.
+#: Common words that are one edit away from these insults.
+HARMLESS_NEIGHBOURS = (
+    "blown", "boron", "brash", "closer", "crash", "crown", "flown", "idiom", "laser", "loner", "loose", "looser",
+    "lose", "loses", "lower", "thrash",
+)
+#: Most learned terms, best first.  Further ones would add rare words that few toxic texts hold.
 MOST_TERMS = 5_000
 #: Shorter terms are matched exactly: too many harmless words are one edit away.
 FUZZY_LENGTH = 5
@@ -106,16 +111,18 @@ def _distinct_words(data: np.ndarray, words: Words) -> tuple[list[str], np.ndarr
     return [raw[a:b].decode("utf-8", "replace").lower() for a, b in spans], back
 
 
-def learn_terms(docs: DataFrame, sample: DataFrame, most: int = MOST_TERMS) -> dict[str, float]:
+def learn_terms(docs: DataFrame, sample: DataFrame, most: int = MOST_TERMS) -> tuple[dict[str, float], frozenset[str]]:
     """Words that are typical of toxic texts, with their log odds, from a bounded labelled sample.
 
-    Near copies count once: of texts with the same smallest five-word run, one is used.
+    Also returns the ordinary words among those one edit away from a term: words
+    that clean texts hold more often than toxic ones.  Near copies count once: of
+    texts with the same smallest five-word run, the one with the smallest id is used.
     """
 
     def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            least = [int(s[0]) >> 1 if len(s) else -1 for _, _, data, bounds in text_blocks(batch.column(0)) for s in shingles(find_words(data, bounds))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(least, pa.int64())], names=["text", "label", "least"])
+            least = [int(s[0]) >> 1 if len(s) else -1 for _, _, data, bounds in text_blocks(batch.column(1)) for s in shingles(find_words(data, bounds))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(least, pa.int64())], names=["doc_id", "text", "label", "least"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,15 +139,26 @@ def learn_terms(docs: DataFrame, sample: DataFrame, most: int = MOST_TERMS) -> d
                 names=["word", "toxic", "clean"],
             )
 
-    chosen = docs.join(F.broadcast(sample), "doc_id").select("text", "label")  # at most SAMPLE_ROWS ids
-    once = chosen.mapInArrow(fingerprints, "text string, label int, least long").dropDuplicates(["least"])
-    once = stored(once.select("text", "label"), "toxic-sample")
+    chosen = docs.join(F.broadcast(sample), "doc_id").select("doc_id", "text", "label")  # at most SAMPLE_ROWS ids
+    marked = chosen.mapInArrow(fingerprints, f"doc_id {dict(docs.dtypes)['doc_id']}, text string, label int, least long")
+    once = marked.groupBy("least").agg(F.min(F.struct("doc_id", "text", "label")).alias("row"))
+    once = stored(once.select("row.text", "row.label"), "toxic-sample")
     n_toxic, n_clean = once.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     words = once.mapInArrow(count, "word string, toxic long, clean long").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    words = stored(words, "toxic-words")
     odds = F.log(((F.col("toxic") + 0.5) / (n_toxic + 1.0)) / ((F.col("clean") + 0.5) / (n_clean + 1.0)))
     typical = words.where("toxic >= 3 AND length(word) >= 3").withColumn("odds", odds).where("odds > 3")
     best = typical.orderBy(F.desc(F.col("toxic") * F.col("odds")), "word").limit(most).collect()
-    return dict.fromkeys(KNOWN_TERMS, 3.0) | {row["word"]: row["odds"] for row in best}
+    terms = dict.fromkeys(KNOWN_TERMS, 3.0) | {row["word"]: row["odds"] for row in best}
+
+    def near_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = FuzzyLexicon(terms)
+        for batch in batches:
+            hits = [lexicon.find(word) for word in batch.column(0).to_pylist()]
+            yield batch.filter(pa.array([hit is not None and hit[1] == 1 for hit in hits], pa.bool_()))
+
+    ordinary = words.where(odds < 0).select("word").mapInArrow(near_terms, "word string").collect()  # from the bounded sample
+    return terms, frozenset(HARMLESS_NEIGHBOURS).union(row["word"] for row in ordinary)
 
 
 #: Evidence summed over a text's matches: exact and misspelled terms, each as insult and as quotation.
@@ -148,17 +166,21 @@ FEATURES = ("exact", "misspelled", "exact_quoted", "misspelled_quoted")
 
 
 class ToxicityMatcher:
-    """Finds terms in blocks of texts and sums their evidence by context."""
+    """Finds terms in blocks of texts and sums their evidence by context.
 
-    def __init__(self, terms: dict[str, float]):
+    Words of ``ordinary`` are never taken for a misspelled term.
+    """
+
+    def __init__(self, terms: dict[str, float], ordinary: frozenset[str] = frozenset(HARMLESS_NEIGHBOURS)):
         self.lexicon = FuzzyLexicon(terms)
+        self.ordinary = ordinary - terms.keys()
         self.odds = [terms[term] for term in self.lexicon.terms]
 
     def features(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         words = find_words(data, bounds, LETTERS_AND_DIGITS)
         names, which = _distinct_words(data, words)
         find = self.lexicon.find
-        found = {i: hit for i, name in enumerate(names) if (hit := find(name)) is not None}
+        found = {i: hit for i, name in enumerate(names) if name not in self.ordinary and (hit := find(name)) is not None}
         result = np.zeros((len(bounds) - 1, len(FEATURES)))
         matched = np.zeros(len(names), dtype=bool)
         matched[list(found)] = True
@@ -166,33 +188,35 @@ class ToxicityMatcher:
         texts = np.searchsorted(words.first, places, side="right") - 1
         for place, text in zip(places, texts, strict=True):
             term, edits = found[int(which[place])]
-            quoted = self._quoted(data, words, names, which, int(place), int(text))
+            quoted = self._quoted(data, bounds, words, names, which, int(place), int(text))
             result[text, 2 * quoted + edits] += self.odds[term]
         return np.log1p(result)
 
     @staticmethod
-    def _quoted(data: np.ndarray, words: Words, names: list[str], which: np.ndarray, place: int, text: int) -> bool:
+    def _quoted(data: np.ndarray, bounds: np.ndarray, words: Words, names: list[str], which: np.ndarray, place: int, text: int) -> bool:
         """Whether quotation marks enclose the word within the window, or a reporting word is near."""
         low, high = max(place - WINDOW, int(words.first[text])), min(place + WINDOW, int(words.first[text + 1]) - 1)
-        before = data[words.starts[low] : words.starts[place]].tobytes().decode("utf-8", "replace")
-        after = data[words.ends[place] : words.ends[high]].tobytes().decode("utf-8", "replace")
-        if low > words.first[text]:
-            before = data[words.ends[low - 1] : words.starts[low]].tobytes().decode("utf-8", "replace") + before
-        last = int(words.starts[high + 1]) if high + 1 < int(words.first[text + 1]) else int(words.ends[high]) + 4
-        after += data[words.ends[high] : last].tobytes().decode("utf-8", "ignore")
+        begin = words.ends[low - 1] if low > words.first[text] else bounds[text]
+        end = words.starts[high + 1] if high + 1 < words.first[text + 1] else bounds[text + 1]
+        before = data[begin : words.starts[place]].tobytes().decode("utf-8", "replace")
+        after = data[words.ends[place] : end].tobytes().decode("utf-8", "replace")
         if sum(before.count(q) for q in QUOTES) % 2 and any(q in after for q in QUOTES):
             return True
         return any(names[which[i]] in REPORTING_WORDS for i in range(low, high + 1) if i != place)
 
 
 def score_texts(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0, most: int = SAMPLE_ROWS) -> DataFrame:
-    """Chance that each row of ``docs`` (``doc_id``, ``text``) is toxic, learned outside the held-out fold."""
+    """Chance that each row of ``docs`` (``doc_id``, ``text``) is toxic, learned outside the held-out fold.
+
+    A score depends on the row's text and the labelled texts alone.  Null texts
+    count as empty, repeated rows score alike, and null ids are never held out.
+    """
     docs = docs.select("doc_id", "text")
     sample = label_sample(labels, "toxic", folds, held_out, most)
-    terms = learn_terms(docs, sample)
+    terms, ordinary = learn_terms(docs, sample)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = ToxicityMatcher(terms)
+        matcher = ToxicityMatcher(terms, ordinary)
         for batch in batches:
             rows = [matcher.features(data, bounds) for _, _, data, bounds in text_blocks(batch.column(1))]
             if rows:
@@ -201,7 +225,9 @@ def score_texts(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: in
 
     schema = f"doc_id {dict(docs.dtypes)['doc_id']}, " + ", ".join(f"{name} double" for name in FEATURES)
     evidence = stored(docs.mapInArrow(compute, schema), "toxic-evidence")
-    known = evidence.join(F.broadcast(sample), "doc_id").select(*FEATURES, "label").toPandas().to_numpy(dtype=float)
+    known = evidence.join(F.broadcast(sample), "doc_id").select("doc_id", *FEATURES, "label")
+    # Sorted, so that the fit adds up its rows alike however the table is partitioned.
+    known = known.orderBy(*known.columns).drop("doc_id").toPandas().to_numpy(dtype=float)
     rows = np.hstack([known[:, :-1], np.ones((len(known), 1))])
     # Without labels of both kinds, a text is toxic if it holds an insult.
     weights = np.array([1.0, 1.0, 0.0, 0.0, -1.0])

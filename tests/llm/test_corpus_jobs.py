@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -122,6 +123,25 @@ def test_large_neighbourhoods_are_compared_in_blocks(spark, monkeypatch):
     assert {row.component_id for row in found.collect()} == {0}
 
 
+def test_texts_with_a_shared_header_are_compared_in_proportion(spark, monkeypatch):
+    monkeypatch.setattr(similar_texts, "TREE_TEXTS", 200)
+    sent = []
+    compare = similar_texts.compare_neighbourhoods
+
+    def counted(texts):
+        sent.append(texts.count())
+        return compare(texts)
+
+    monkeypatch.setattr(similar_texts, "compare_neighbourhoods", counted)
+    header = made_up(60, 400)
+    for n in (1000, 2000):
+        rows = [(i, f"{header} {made_up(120, 1000 + i, 100_000)}") for i in range(n)]
+        rows += [(n + i, f"{rows[i][1]} and a few more words") for i in range(0, n, 10)]
+        found = similar_texts.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert {row.doc_id: row.component_id for row in found} == {i: i - n if i >= n else i for i, _ in rows}
+    assert sent[1] < 3 * sent[0] and sent[1] < 4 * len(rows)
+
+
 def test_connected_groups_follow_long_chains(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 200), (200, 150), (7, 7)]
     found = {row.node: row.root for row in connected_groups(spark.createDataFrame(edges, "a long, b long")).collect()}
@@ -173,6 +193,37 @@ def test_sequence_plans_use_all_pieces_and_few_sequences(seed):
     assert sum(times for times, _ in patterns) <= 11 / 9 * max(least, sum(n for size, n in counts.items() if size > 50)) + 1
 
 
+def fewest_sequences(pieces: tuple[int, ...], capacity: int) -> int:
+    """Fewest sequences by trying all subsets as the first one."""
+    fits = [sum(p for i, p in enumerate(pieces) if part >> i & 1) <= capacity for part in range(1 << len(pieces))]
+    best = [0] * len(fits)
+    for todo in range(1, len(fits)):
+        part, best[todo] = todo, len(pieces)
+        while part:
+            if fits[part]:
+                best[todo] = min(best[todo], 1 + best[todo ^ part])
+            part = (part - 1) & todo
+    return best[-1]
+
+
+def test_fixed_sets_belong_to_a_best_packing():
+    draw = random.Random(8)
+    for _ in range(400):
+        pieces = tuple(draw.randint(1, draw.choice((30, 60))) for _ in range(draw.randint(1, 7)))
+        fixed, rest = packing.fix_dominating_sets(Counter(pieces), 60)
+        left = tuple(Counter(rest).elements())
+        assert sum(times for times, _ in fixed) + fewest_sequences(left, 60) == fewest_sequences(pieces, 60)
+
+
+def test_plans_are_never_longer_than_best_fit():
+    assert sum(p.times for p in packing.plan_sequences({50: 1, 30: 1, 15: 1}, 100)) == 1
+    draw = random.Random(9)
+    for _ in range(2000):
+        counts = Counter(draw.randint(1, 100) for _ in range(draw.randint(1, 60)))
+        plans = packing.plan_sequences(counts, 100), packing.best_fit(counts, 100)
+        assert sum(p.times for p in plans[0]) <= sum(p.times for p in plans[1])
+
+
 def test_mix_meets_its_targets(spark, empty):
     draw = random.Random(3)
     rows = [(i, "w " * draw.randint(0, 50), draw.choice(["a", "b", "c", None, "d"])) for i in range(4000)] + [(5000, None, "a"), (5001, None, "only null")]
@@ -206,6 +257,30 @@ def test_license_scan(spark, docs, empty):
     assert licenses.scan_licenses(docs).count() == len(odd_rows()) and licenses.scan_licenses(empty).count() == 0
 
 
+def test_license_places_match_brute_force():
+    draw = random.Random(4)
+    vocabulary = ["gnu", "General", "public", "LICENSE", "apache", "cc", "by", "mit", "x"]
+    scanner = licenses.LicenseScanner()
+    for _ in range(300):
+        words = [draw.choice(vocabulary) for _ in range(draw.randint(0, 60))] + ["Apache", "License", "MIT", "License"] * draw.randint(0, 2)
+        lower = [word.lower() for word in words]
+        places = [i for phrase in licenses.NAMES for i in range(len(words)) if lower[i : i + len(phrase.split())] == phrase.split()]
+        scan = scanner.scan(" ".join(words))
+        assert (scan.n_words, scan.n_places, scan.first_word, scan.last_word) == (len(words), len(places), min(places, default=None), max(places, default=None))
+
+
+def test_long_texts_full_of_license_names_take_linear_time():
+    text = "the mit license and " * 250_000
+    begin = time.process_time()
+    assert licenses.LicenseScanner().scan(text).n_places == 250_000
+    assert time.process_time() - begin < 5
+
+
+def test_tags_without_a_licence_say_nothing():
+    scan = licenses.LicenseScanner().scan("SPDX-License-Identifier: see below")
+    assert (scan.labels, scan.permissive, scan.score) == ([], None, 0)
+
+
 def within_one_edit(a: str, b: str) -> bool:
     if abs(len(a) - len(b)) > 1:
         return False
@@ -234,6 +309,35 @@ def test_quoted_insults_count_apart():
     assert (matcher.features(data, bounds) > 0).astype(int).tolist() == [[1, 0, 0, 0], [0, 0, 1, 0], [0, 1, 0, 0], [0, 0, 0, 0], [0, 0, 0, 0]]
 
 
+def test_ordinary_words_are_no_misspelled_insults():
+    matcher = toxicity.ToxicityMatcher(dict.fromkeys(toxicity.KNOWN_TERMS, 3.0))
+    texts = ["crash", "the lower crown", "closer to an idiom", "an idiott"]
+    (_, _, data, bounds), = text_blocks(pa.array(texts))
+    assert (matcher.features(data, bounds).sum(axis=1) > 0).tolist() == [False, False, False, True]
+
+
+def test_features_depend_on_the_text_alone():
+    texts = ["go stop go stop", 'what an "idiot', '" go', "", "one", "an idiot", "” he said"]
+    matcher = toxicity.ToxicityMatcher({"idiot": 3.0})
+    (_, _, data, bounds), = text_blocks(pa.array(texts))
+    for compute in (quality_model.text_features, matcher.features):
+        together = compute(data, bounds)
+        for row, text in zip(together, texts, strict=True):
+            (_, _, alone, ends), = text_blocks(pa.array([text]))
+            assert row.tolist() == compute(alone, ends)[0].tolist()
+
+
+@pytest.mark.parametrize("module", [toxicity, quality_model])
+def test_scores_do_not_depend_on_partitioning(spark, module):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    table, labels = (spark.read.parquet(os.path.join(folder, f"{name}.parquet")) for name in ("documents", "labels"))
+    first, second = (
+        dict(module.score_texts(docs, labels).select("doc_id", "score").collect())
+        for docs in (table.coalesce(1), table.repartition(7, F.xxhash64("doc_id")))
+    )
+    assert first == second
+
+
 def data_folder() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
