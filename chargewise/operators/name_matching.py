@@ -13,6 +13,9 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Tasks that list remainders.  Names are few bytes before and many after, so their size can't set the number.
+NAME_TASKS = 48
+
 
 def plain_name(name: Column) -> Column:
     """The name as compared: without spaces at its ends, A-Z as a-z."""
@@ -42,9 +45,11 @@ def close_names(left: DataFrame, right: DataFrame, group: str, left_name: str, r
     """
 
     def listed(frame: DataFrame, name: str) -> DataFrame:
-        names = frame.select(group, name).where(F.col(name).isNotNull()).distinct()
+        names = frame.select(group, name).where(F.col(name).isNotNull()).distinct().repartition(NAME_TASKS, group, name)
         return names.select(group, name, F.explode(_remainders(plain_name(F.col(name)), distance)).alias("remainder"))
 
-    pairs = listed(left, left_name).join(listed(right, right_name), [group, "remainder"]).select(group, left_name, right_name).distinct()
+    # Merged, not broadcast: a name has hundreds of remainders, which the size of its table doesn't tell.
+    shared = listed(left, left_name).hint("merge").join(listed(right, right_name), [group, "remainder"])
+    pairs = shared.select(group, left_name, right_name).distinct()
     apart = F.levenshtein(plain_name(F.col(left_name)), plain_name(F.col(right_name)))
     return pairs.withColumn("distance", apart).where(F.col("distance") <= distance)

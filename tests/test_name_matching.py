@@ -44,6 +44,12 @@ def test_no_close_pair_is_missing(spark):
         assert len(got) == len(set(got)) > 100 and set(got) == expected
 
 
+def test_remainders_are_never_broadcast(spark):
+    names = spark.createDataFrame([("x", "ABCD")], "account string, name string")
+    plan = close_names(names, names.withColumnRenamed("name", "other"), "account", "name", "other")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_credits_of_misspelled_warehouses(spark):
     at = datetime(2024, 1, 1)
 
