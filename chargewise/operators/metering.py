@@ -29,9 +29,18 @@ def in_period(start: date, end: date, column: str = "start_time") -> Column:
     return (F.col(column) >= ntz_midnight(start)) & (F.col(column) < ntz_midnight(end + timedelta(days=1)))
 
 
+def repeats_together(metering: DataFrame) -> DataFrame:
+    """The rows dealt by all their columns, so that they can be grouped by them without another shuffle.
+
+    Few rows are repeated: grouping them where they are read would hold nearly all rows
+    of a file in memory and save no traffic.
+    """
+    return metering.repartition(*metering.columns)
+
+
 def distinct_intervals(metering: DataFrame) -> DataFrame:
     """Metering rows with exact repeats removed."""
-    return metering.distinct()
+    return repeats_together(metering).distinct()
 
 
 def period_intervals(metering: DataFrame, start: date, end: date) -> DataFrame:
