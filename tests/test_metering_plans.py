@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from chargewise.operators.metering import distinct_intervals
+from chargewise.plans.ingest import new_intervals
 from chargewise.plans.metering_jobs import metering_duplicate_audit
 from chargewise.schemas import WAREHOUSE_METERING
 from tests.tables import write_tables
@@ -18,3 +21,10 @@ def test_rows_are_not_grouped_where_they_are_read(spark, tmp_path):
     for frame in (distinct_intervals(rows), metering_duplicate_audit(spark, folder)):
         above, below = plan_of(frame).rsplit("Exchange", 1)
         assert "Aggregate" in above and "Aggregate" not in below
+
+
+def test_rows_of_a_month_are_not_brought_together(spark):
+    rows = spark.createDataFrame([], WAREHOUSE_METERING)
+    marks = spark.createDataFrame([("2024-01", 5)], "month string, mark long")
+    plan = plan_of(new_intervals(rows, marks, None, datetime(2024, 2, 1)))
+    assert "hashpartitioning(month" not in plan and "BroadcastHashJoin" in plan
