@@ -39,9 +39,14 @@ def activity_sessions(metering: DataFrame, pause_minutes: int = PAUSE_MINUTES) -
     the latest end so far.  ``busy_seconds`` counts overlapping intervals once.
     Exact repeated rows count once; intervals without length are left out.
     """
+    return sessions_of_distinct(distinct_intervals(metering), pause_minutes)
+
+
+def sessions_of_distinct(intervals: DataFrame, pause_minutes: int = PAUSE_MINUTES) -> DataFrame:
+    """The sessions of :func:`activity_sessions` from rows that are known to be distinct."""
     pause = F.make_dt_interval(mins=F.lit(pause_minutes))
     hour = F.expr("INTERVAL 1 HOUR")
-    rows = distinct_intervals(metering).where(F.col("end_time") > F.col("start_time"))
+    rows = intervals.where(F.col("end_time") > F.col("start_time"))
     last = F.date_trunc("hour", F.col("end_time") - F.expr("INTERVAL 1 MICROSECOND")).cast("timestamp_ntz")
     hours = F.explode(F.sequence(F.date_trunc("hour", "start_time").cast("timestamp_ntz"), last, hour))
     begins = F.col("start_time") >= F.col("hour")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from chargewise.operators.metering import distinct_intervals
+from chargewise.operators.sessions import activity_sessions, sessions_of_distinct
 from chargewise.plans.ingest import new_intervals
 from chargewise.plans.metering_jobs import metering_duplicate_audit
 from chargewise.schemas import WAREHOUSE_METERING
@@ -28,3 +29,10 @@ def test_rows_of_a_month_are_not_brought_together(spark):
     marks = spark.createDataFrame([("2024-01", 5)], "month string, mark long")
     plan = plan_of(new_intervals(rows, marks, None, datetime(2024, 2, 1)))
     assert "hashpartitioning(month" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_distinct_rows_are_not_compared_again(spark, tmp_path):
+    folder = write_tables(spark, str(tmp_path / "data"), {})
+    rows = spark.read.schema(WAREHOUSE_METERING).parquet(f"{folder}/warehouse_metering.parquet")
+    assert "credits_used_cloud_services" in plan_of(activity_sessions(rows))
+    assert "credits_used_cloud_services" not in plan_of(sessions_of_distinct(rows))
