@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -10,13 +11,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargewise.llm.labels import SAMPLE_ROWS, in_fold, label_sample
-from chargewise.llm.linear import Scaler, fit_logistic, sigmoid
-from chargewise.llm.tables import read_corpus_table, stored
+from chargewise.llm.labels import in_fold, training_labels
+from chargewise.llm.linear import fit_logistic, list_rows, matrix_lists, sigmoid
+from chargewise.llm.tables import in_order, read_corpus_table, stored
 from chargewise.llm.words import find_words, text_blocks
 
-#: Preference pairs drawn from the labelled sample.
-PAIRS = 100_000
+#: Preference pairs for each labelled text.
+PAIRS_PER_TEXT = 5
+#: Small tables have at least so many pairs, or all that there are.
+LEAST_PAIRS = 100_000
+#: Penalty of the weights for each pair.
+PENALTY = 1e-4
 #: A score of at least this counts as good.
 GOOD_SCORE = 0.7
 
@@ -59,9 +64,7 @@ def with_features(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id
         for batch in batches:
             rows = [text_features(data, bounds) for _, _, data, bounds in text_blocks(batch.column(1))]
             if rows:
-                rows = np.concatenate(rows)
-                lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
-                yield pa.RecordBatch.from_arrays([batch.column(0), lists], names=["doc_id", "features"])
+                yield pa.RecordBatch.from_arrays([batch.column(0), matrix_lists(np.concatenate(rows))], names=["doc_id", "features"])
 
     id_type = dict(docs.dtypes)[id_col]
     return docs.select(id_col, text_col).mapInArrow(compute, f"doc_id {id_type}, features array<double>")
@@ -70,52 +73,98 @@ def with_features(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id
 class PreferenceModel:
     """Weights under which good texts beat bad ones, and the score that separates them.
 
-    Each pair of a good and a bad text adds the logistic loss of the difference
-    of their features, so only differences in score have a meaning.  The
-    threshold is the score quantile at the share of bad texts.  Without texts of
-    both kinds every text scores alike: good, unless only bad ones are known.
+    Without texts of both kinds (no weights) every text has the score ``constant``.
     """
 
-    def __init__(self, features: np.ndarray, labels: np.ndarray, pairs: int = PAIRS, seed: int = 5):
-        good, bad = np.flatnonzero(labels == 1), np.flatnonzero(labels == 0)
+    def __init__(self, mean: np.ndarray, deviation: np.ndarray, constant: float = 1.0):
+        self.mean = mean
+        self.deviation = deviation
+        self.constant = constant
         self.weights = None
-        self.constant = 0.5 if len(bad) and not len(good) else 1.0
-        if not len(good) or not len(bad):
-            return
-        self.scale = Scaler(features)
-        rows = self._expand(features)
-        draw = np.random.default_rng(seed)
-        ahead = rows[draw.choice(good, pairs)] - rows[draw.choice(bad, pairs)]
-        side = draw.integers(0, 2, pairs)  # which text of the pair comes first
-        self.weights = fit_logistic(ahead * (2 * side - 1)[:, None], side, penalty=10.0)
-        scores = rows @ self.weights
-        self.threshold = np.quantile(scores, len(bad) / len(labels))
-
-    def _expand(self, features: np.ndarray) -> np.ndarray:
-        scaled = self.scale(features)
+        self.threshold = 0.0
+
+    def expand(self, features: np.ndarray) -> np.ndarray:
+        """Features scaled to unit deviation, and their squares."""
+        scaled = np.clip((features - self.mean) / self.deviation, -8, 8)
         return np.hstack([scaled, np.minimum(scaled**2, 16)])
 
+    def strength(self, features: np.ndarray) -> np.ndarray:
+        # Summed row by row: a matrix product rounds differently with the number of rows.
+        return (self.expand(features) * self.weights).sum(axis=1)
+
     def score(self, features: np.ndarray) -> np.ndarray:
         """Scores from 0 to 1; the threshold lies at ``GOOD_SCORE``."""
         if self.weights is None:
             return np.full(len(features), self.constant)
-        # Summed row by row: a matrix product rounds differently with the number of rows.
-        sums = (self._expand(features) * self.weights).sum(axis=1)
-        return sigmoid(sums - self.threshold + np.log(GOOD_SCORE / (1 - GOOD_SCORE)))
+        return sigmoid(self.strength(features) - self.threshold + np.log(GOOD_SCORE / (1 - GOOD_SCORE)))
+
+
+def _scale(known: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and deviation of every feature, from exact decimal sums."""
+    powers = [F.col("features")[i] if k == 1 else F.col("features")[i] * F.col("features")[i] for k in (1, 2) for i in range(width)]
+    count, *sums = known.agg(F.count("*"), *[F.sum(power.cast("decimal(38,12)")) for power in powers]).first()
+    means = [Fraction(total) / count for total in sums]
+    spread = [float(square - mean * mean) for mean, square in zip(means[:width], means[width:], strict=True)]
+    return np.array(means[:width], dtype=float), np.maximum(np.sqrt(np.maximum(spread, 0)), 1e-9)
+
+
+def preference_pairs(known: DataFrame, n_bad: int, n_good: int) -> DataFrame:
+    """Pairs of a good and a bad text, as their features ``good`` and ``bad``; every labelled text is in some.
+
+    Both kinds are numbered in the order of a hash.  Each text of the larger kind
+    meets the next few of the other, which begin again after the last: all of them
+    in small tables, and enough for ``PAIRS_PER_TEXT`` pairs a labelled text in large ones.
+    """
+    placed = in_order(known, "quality-labelled", "label", F.xxhash64("doc_id"), "doc_id", "features")
+    bad = placed.where("label = 0").select("place", F.col("features").alias("bad"))
+    good = placed.where("label = 1").select((F.col("place") - n_bad).alias("place"), F.col("features").alias("good"))
+    many, few, n_many, n_few = (good, bad, n_good, n_bad) if n_good >= n_bad else (bad, good, n_bad, n_good)
+    each = min(n_few, -(-max(LEAST_PAIRS, PAIRS_PER_TEXT * (n_good + n_bad)) // n_many))
+    met = F.transform(F.sequence(F.lit(0), F.lit(each - 1)), lambda k: (F.col("place") * each + k) % n_few)
+    return many.withColumn("place", F.explode(met)).join(few, "place").select("good", "bad")
+
+
+def fit_preferences(known: DataFrame) -> PreferenceModel:
+    """The model of all labelled texts (``doc_id``, ``features``, ``label``: 1 good, 0 bad).
+
+    Each pair of a good and a bad text adds the logistic loss of the difference
+    of their features, so only differences in score have a meaning.  The
+    threshold is the score quantile at the share of bad texts.
+    """
+    n_bad, n_good, width = known.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1), F.max(F.size("features"))).first()
+    if not n_bad or not n_good:
+        return PreferenceModel(np.zeros(1), np.ones(1), constant=0.5 if n_bad else 1.0)
+    model = PreferenceModel(*_scale(known, width))
+
+    def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ahead = model.expand(list_rows(batch.column(0))) - model.expand(list_rows(batch.column(1)))
+            yield pa.RecordBatch.from_arrays([matrix_lists(ahead), pa.array(np.ones(len(ahead), np.int32))], names=["features", "label"])
+
+    pairs = preference_pairs(known, n_bad, n_good).mapInArrow(differences, "features array<double>, label int")
+    pairs = stored(pairs, "quality-pairs")
+    model.weights = fit_logistic(pairs, 2 * width, penalty=PENALTY * pairs.count())
+
+    @F.pandas_udf("double")
+    def strength(values: pd.Series) -> pd.Series:
+        return pd.Series(model.strength(np.stack(values.to_numpy())) if len(values) else [])
+
+    ranked = in_order(known.select(strength("features").alias("strength")), "quality-strengths", "strength")
+    cut = (n_bad + n_good - 1) * n_bad / (n_bad + n_good)
+    around = sorted(row.strength for row in ranked.where(F.col("place").isin(int(cut), int(cut) + 1)).collect())
+    model.threshold = float(np.interp(cut - int(cut), [0, 1], [around[0], around[-1]]))
+    return model
 
 
-def score_texts(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2, most: int = SAMPLE_ROWS) -> DataFrame:
-    """Quality score of every row of ``docs`` from labels outside the held-out fold.
+def score_texts(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2) -> DataFrame:
+    """Quality score of every row of ``docs`` from all labels outside the held-out fold.
 
     A score depends on the row's text and the labelled texts alone.  Null texts
     count as empty, repeated rows score alike, and null ids are never held out.
     """
     features = stored(with_features(docs), "quality-features")
-    sample = F.broadcast(label_sample(labels, "quality", folds, held_out, most))  # at most `most` ids
-    # Sorted, so that the same pairs are drawn however the table is partitioned.
-    known = features.join(sample, "doc_id").orderBy("doc_id", "features", "label").select("features", "label").toPandas()
-    rows = np.stack(known["features"].to_list()) if len(known) else np.zeros((0, 1))
-    model = PreferenceModel(rows, known["label"].to_numpy())
+    labelled = training_labels(labels, "quality", folds, held_out).where("label IN (0, 1)")
+    model = fit_preferences(stored(features.join(labelled, "doc_id"), "quality-known"))
 
     @F.pandas_udf("double")
     def score(values: pd.Series) -> pd.Series:

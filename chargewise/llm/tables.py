@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargewise.session import new_state_dir
@@ -28,6 +28,19 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def in_order(frame: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    """The rows with ``place``, their number from 0 in this order; each task sorts and counts its own range."""
+    rows = stored(frame.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()), name)
+    task = F.shiftright("_at", 33)  # the id holds the number of the task above that of the row
+    starts, begin = [], 0
+    for number, count in sorted(map(tuple, rows.groupBy(task).count().collect())):  # one row per task
+        starts.append((number, begin))
+        begin += count
+    first = frame.sparkSession.createDataFrame(starts, "_task long, _first long")
+    place = F.col("_first") + F.col("_at").bitwiseAND((1 << 33) - 1)
+    return rows.withColumn("_task", task).join(F.broadcast(first), "_task").withColumn("place", place).drop("_at", "_task", "_first")
+
+
 def connected_groups(edges: DataFrame) -> DataFrame:
     """Smallest reachable node for every node of ``edges`` (``a``, ``b``: integers), as ``node``, ``root``.
 

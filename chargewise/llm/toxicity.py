@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargewise.llm.labels import SAMPLE_ROWS, in_fold, label_sample
+from chargewise.llm.labels import in_fold, training_labels
 from chargewise.llm.linear import fit_logistic
 from chargewise.llm.tables import read_corpus_table, stored
 from chargewise.llm.words import LETTERS_AND_DIGITS, Words, find_words, shingles, text_blocks
@@ -111,8 +111,8 @@ def _distinct_words(data: np.ndarray, words: Words) -> tuple[list[str], np.ndarr
     return [raw[a:b].decode("utf-8", "replace").lower() for a, b in spans], back
 
 
-def learn_terms(docs: DataFrame, sample: DataFrame, most: int = MOST_TERMS) -> tuple[dict[str, float], frozenset[str]]:
-    """Words that are typical of toxic texts, with their log odds, from a bounded labelled sample.
+def learn_terms(docs: DataFrame, labelled: DataFrame, most: int = MOST_TERMS) -> tuple[dict[str, float], frozenset[str]]:
+    """Words that are typical of toxic texts, with their log odds, from all labelled texts.
 
     Also returns the ordinary words among those one edit away from a term: words
     that clean texts hold more often than toxic ones.  Near copies count once: of
@@ -122,7 +122,7 @@ def learn_terms(docs: DataFrame, sample: DataFrame, most: int = MOST_TERMS) -> t
     def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             least = [int(s[0]) >> 1 if len(s) else -1 for _, _, data, bounds in text_blocks(batch.column(1)) for s in shingles(find_words(data, bounds))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(least, pa.int64())], names=["doc_id", "text", "label", "least"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(least, pa.int64()), batch.column(2)], names=["doc_id", "least", "hash"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,11 +139,13 @@ def learn_terms(docs: DataFrame, sample: DataFrame, most: int = MOST_TERMS) -> t
                 names=["word", "toxic", "clean"],
             )
 
-    chosen = docs.join(F.broadcast(sample), "doc_id").select("doc_id", "text", "label")  # at most SAMPLE_ROWS ids
-    marked = chosen.mapInArrow(fingerprints, f"doc_id {dict(docs.dtypes)['doc_id']}, text string, label int, least long")
-    once = marked.groupBy("least").agg(F.min(F.struct("doc_id", "text", "label")).alias("row"))
-    once = stored(once.select("row.text", "row.label"), "toxic-sample")
-    n_toxic, n_clean = once.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    hashed = docs.where("doc_id IS NOT NULL").select("doc_id", "text", F.xxhash64("text").alias("hash"))
+    prints = hashed.mapInArrow(fingerprints, f"doc_id {dict(docs.dtypes)['doc_id']}, least long, hash long")
+    # Chosen by id, so that texts are shuffled once at most; a repeated row of a chosen text is left out there.
+    chosen = prints.join(labelled, "doc_id").groupBy("least").agg(F.min(F.struct("doc_id", "hash", "label")).alias("row"))
+    chosen = stored(chosen.select("row.*"), "toxic-labelled")
+    n_toxic, n_clean = chosen.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    once = hashed.join(chosen, ["doc_id", "hash"]).dropDuplicates(["doc_id", "hash"]).select("text", "label")
     words = once.mapInArrow(count, "word string, toxic long, clean long").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     words = stored(words, "toxic-words")
     odds = F.log(((F.col("toxic") + 0.5) / (n_toxic + 1.0)) / ((F.col("clean") + 0.5) / (n_clean + 1.0)))
@@ -157,7 +159,7 @@ def learn_terms(docs: DataFrame, sample: DataFrame, most: int = MOST_TERMS) -> t
             hits = [lexicon.find(word) for word in batch.column(0).to_pylist()]
             yield batch.filter(pa.array([hit is not None and hit[1] == 1 for hit in hits], pa.bool_()))
 
-    ordinary = words.where(odds < 0).select("word").mapInArrow(near_terms, "word string").collect()  # from the bounded sample
+    ordinary = words.where(odds < 0).select("word").mapInArrow(near_terms, "word string").collect()  # few words are so close to a term
     return terms, frozenset(HARMLESS_NEIGHBOURS).union(row["word"] for row in ordinary)
 
 
@@ -205,15 +207,15 @@ class ToxicityMatcher:
         return any(names[which[i]] in REPORTING_WORDS for i in range(low, high + 1) if i != place)
 
 
-def score_texts(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0, most: int = SAMPLE_ROWS) -> DataFrame:
-    """Chance that each row of ``docs`` (``doc_id``, ``text``) is toxic, learned outside the held-out fold.
+def score_texts(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0) -> DataFrame:
+    """Chance that each row of ``docs`` (``doc_id``, ``text``) is toxic, learned from all labels outside the held-out fold.
 
     A score depends on the row's text and the labelled texts alone.  Null texts
     count as empty, repeated rows score alike, and null ids are never held out.
     """
     docs = docs.select("doc_id", "text")
-    sample = label_sample(labels, "toxic", folds, held_out, most)
-    terms, ordinary = learn_terms(docs, sample)
+    labelled = training_labels(labels, "toxic", folds, held_out)
+    terms, ordinary = learn_terms(docs, labelled)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = ToxicityMatcher(terms, ordinary)
@@ -225,14 +227,12 @@ def score_texts(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: in
 
     schema = f"doc_id {dict(docs.dtypes)['doc_id']}, " + ", ".join(f"{name} double" for name in FEATURES)
     evidence = stored(docs.mapInArrow(compute, schema), "toxic-evidence")
-    known = evidence.join(F.broadcast(sample), "doc_id").select("doc_id", *FEATURES, "label")
-    # Sorted, so that the fit adds up its rows alike however the table is partitioned.
-    known = known.orderBy(*known.columns).drop("doc_id").toPandas().to_numpy(dtype=float)
-    rows = np.hstack([known[:, :-1], np.ones((len(known), 1))])
+    known = evidence.join(labelled, "doc_id").select(F.array(*FEATURES, F.lit(1.0)).alias("features"), "label")
+    known = stored(known.where("label IN (0, 1)"), "toxic-known")
     # Without labels of both kinds, a text is toxic if it holds an insult.
     weights = np.array([1.0, 1.0, 0.0, 0.0, -1.0])
-    if len(set(known[:, -1])) == 2:
-        weights = fit_logistic(rows, known[:, -1], penalty=0.1)
+    if known.agg(F.count_distinct("label")).first()[0] == 2:
+        weights = fit_logistic(known, len(FEATURES) + 1, penalty=0.1)
     linear = sum((F.col(name) * float(w) for name, w in zip(FEATURES, weights, strict=False)), F.lit(float(weights[-1])))
     score = 1 / (1 + F.exp(-F.greatest(F.least(linear, F.lit(30.0)), F.lit(-30.0))))
     return evidence.select("doc_id", in_fold(F.col("doc_id"), folds, held_out).alias("held_out"), score.alias("score"), *FEATURES)

@@ -15,6 +15,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from chargewise.llm import chat, exact_copies, licenses, mixing, packing, passages, quality_model, quality_rules, similar_texts, toxicity
+from chargewise.llm.labels import training_labels
+from chargewise.llm.linear import fit_logistic
 from chargewise.llm.tables import connected_groups
 from chargewise.llm.tokens import WordTokenizer
 from chargewise.llm.words import text_blocks
@@ -338,6 +340,32 @@ def test_scores_do_not_depend_on_partitioning(spark, module):
     assert first == second
 
 
+def test_every_label_outside_the_fold_is_learned_from(spark):
+    ids = spark.range(60_000).select(F.col("id").alias("doc_id"), (F.col("id") % 7 > 0).cast("int").alias("quality"))
+    learned = training_labels(ids, "quality", 4, 2)
+    assert learned.count() == ids.where("crc32(string(doc_id)) % 4 != 2").count() > 40_000
+
+
+@pytest.mark.parametrize("n_bad, n_good", [(1, 40), (30, 11), (40, 900)])
+def test_every_labelled_text_is_in_a_pair(spark, monkeypatch, n_bad, n_good):
+    monkeypatch.setattr(quality_model, "LEAST_PAIRS", 1)
+    known = spark.range(n_bad + n_good).selectExpr("id AS doc_id", "array(double(id)) AS features", f"int(id >= {n_bad}) AS label")
+    pairs = [(row.good[0], row.bad[0]) for row in quality_model.preference_pairs(known.repartition(5), n_bad, n_good).collect()]
+    assert {good for good, _ in pairs} == set(range(n_bad, n_bad + n_good)) and {bad for _, bad in pairs} == set(range(n_bad))
+    assert len(set(pairs)) == len(pairs) >= min(n_bad * n_good, quality_model.PAIRS_PER_TEXT * (n_bad + n_good))
+
+
+def test_logistic_weights_minimise_the_loss_of_all_rows(spark):
+    draw = np.random.default_rng(3)
+    rows = draw.normal(size=(5_000, 3))
+    labels = (rows @ [1.0, -2.0, 0.5] + draw.logistic(size=5_000) > 0).astype(int)
+    table = spark.createDataFrame([(row, int(label)) for row, label in zip(rows.tolist(), labels, strict=True)], "features array<double>, label int")
+    weights = fit_logistic(table.repartition(3), 3, penalty=2.0)
+    slope = rows.T @ (1 / (1 + np.exp(-rows @ weights)) - labels) + 2.0 * weights
+    assert np.abs(slope).max() < 1e-4
+    assert weights.tolist() == fit_logistic(table.coalesce(1), 3, penalty=2.0).tolist()
+
+
 def data_folder() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
