@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargewise.llm.bit_filter import bitmaps, bits_for, with_bit
 from chargewise.llm.labels import in_fold, training_labels
 from chargewise.llm.linear import fit_logistic
 from chargewise.llm.tables import read_corpus_table, stored
@@ -111,6 +112,25 @@ def _distinct_words(data: np.ndarray, words: Words) -> tuple[list[str], np.ndarr
     return [raw[a:b].decode("utf-8", "replace").lower() for a, b in spans], back
 
 
+def labelled_texts(texts: DataFrame, keys: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``text`` and ``label`` of every row of ``texts`` that ``chosen`` lists (``doc_id``, ``hash``, ``label``), repeated rows once.
+
+    ``keys`` holds ``doc_id`` and ``hash`` of all rows of ``texts``, which deal the
+    rows to slots.  A row alone in its slot gets its label from bitmaps where it is
+    read.  Only the few texts that share a slot are shuffled to find theirs.
+    """
+    size = bits_for(keys.count())
+    slot = F.pmod(F.xxhash64("doc_id", "hash"), F.lit(size))
+    rows_in_slot = keys.groupBy(slot.alias("slot")).agg(F.count("*").alias("n"))
+    placed = stored(chosen.withColumn("slot", slot).join(rows_in_slot, "slot"), "toxic-slots")
+    # A shared slot is marked in both bitmaps.
+    marked = with_bit(texts, slot, bitmaps(placed.where("n > 1 OR label != 0")), "toxic")
+    marked = with_bit(marked, slot, bitmaps(placed.where("n > 1 OR label = 0")), "clean")
+    alone = marked.where("toxic != clean").select("text", F.col("toxic").cast("int").alias("label"))
+    sharing = marked.where("toxic AND clean").select("doc_id", "hash", "text").dropDuplicates(["doc_id", "hash"])
+    return alone.unionByName(sharing.join(placed, ["doc_id", "hash"]).select("text", "label"))
+
+
 def learn_terms(docs: DataFrame, labelled: DataFrame, most: int = MOST_TERMS) -> tuple[dict[str, float], frozenset[str]]:
     """Words that are typical of toxic texts, with their log odds, from all labelled texts.
 
@@ -140,14 +160,12 @@ def learn_terms(docs: DataFrame, labelled: DataFrame, most: int = MOST_TERMS) ->
             )
 
     hashed = docs.where("doc_id IS NOT NULL").select("doc_id", "text", F.xxhash64("text").alias("hash"))
-    prints = hashed.mapInArrow(fingerprints, f"doc_id {dict(docs.dtypes)['doc_id']}, least long, hash long")
-    # Chosen by id, so that texts are shuffled once at most; a repeated row of a chosen text is left out there.
+    prints = stored(hashed.mapInArrow(fingerprints, f"doc_id {dict(docs.dtypes)['doc_id']}, least long, hash long"), "toxic-prints")
     chosen = prints.join(labelled, "doc_id").groupBy("least").agg(F.min(F.struct("doc_id", "hash", "label")).alias("row"))
     chosen = stored(chosen.select("row.*"), "toxic-labelled")
     n_toxic, n_clean = chosen.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
-    once = hashed.join(chosen, ["doc_id", "hash"]).dropDuplicates(["doc_id", "hash"]).select("text", "label")
-    words = once.mapInArrow(count, "word string, toxic long, clean long").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    words = stored(words, "toxic-words")
+    counts = labelled_texts(hashed, prints, chosen).mapInArrow(count, "word string, toxic long, clean long")
+    words = stored(counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "toxic-words")
     odds = F.log(((F.col("toxic") + 0.5) / (n_toxic + 1.0)) / ((F.col("clean") + 0.5) / (n_clean + 1.0)))
     typical = words.where("toxic >= 3 AND length(word) >= 3").withColumn("odds", odds).where("odds > 3")
     best = typical.orderBy(F.desc(F.col("toxic") * F.col("odds")), "word").limit(most).collect()

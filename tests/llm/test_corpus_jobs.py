@@ -8,6 +8,7 @@ import random
 import re
 import time
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from chargewise.llm import chat, exact_copies, licenses, mixing, packing, passages, quality_model, quality_rules, similar_texts, toxicity
 from chargewise.llm.labels import training_labels
 from chargewise.llm.linear import fit_logistic
-from chargewise.llm.tables import connected_groups
+from chargewise.llm.tables import connected_groups, stored
 from chargewise.llm.tokens import WordTokenizer
 from chargewise.llm.words import text_blocks
 
@@ -340,6 +341,45 @@ def test_scores_do_not_depend_on_partitioning(spark, module):
     assert first == second
 
 
+def shuffle_files(spark) -> dict[Path, int]:
+    """Shuffle files that the session holds now, with their sizes; Spark deletes them some time after their job."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    return {file: os.path.getsize(file) for folder in folders for file in Path(folder.getPath()).rglob("shuffle_*.data") if file.exists()}
+
+
+def test_terms_are_learned_without_shuffling_the_texts(spark, tmp_path, monkeypatch):
+    # Made-up words, every tenth text with an invented insult.
+    words = "array_join(transform(sequence(1, 1500), i -> concat('w', pmod(xxhash64(id, i), 900))), ' ')"
+    spark.range(3_000).selectExpr("id AS doc_id", f"concat({words}, if(id % 10 = 0, ' blorgh', '')) AS text").write.parquet(str(tmp_path / "docs"))
+    table = spark.read.parquet(str(tmp_path / "docs"))
+    labels = table.selectExpr("doc_id", "int(doc_id % 10 = 0) AS label")
+    before, seen = shuffle_files(spark), {}
+
+    def watched(frame, name):
+        result = stored(frame, name)
+        seen.update(shuffle_files(spark))
+        return result
+
+    monkeypatch.setattr(toxicity, "stored", watched)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the labels were too many to broadcast
+    try:
+        terms, _ = toxicity.learn_terms(table, labels)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert set(terms) == {*toxicity.KNOWN_TERMS, "blorgh"}
+    assert sum(seen[file] for file in seen.keys() - before.keys()) < 0.1 * table.agg(F.sum(F.length("text"))).first()[0]
+
+
+@pytest.mark.parametrize("slots", [1, 64, 1 << 15])
+def test_labelled_texts_are_found_whatever_shares_their_slot(spark, monkeypatch, slots):
+    monkeypatch.setattr(toxicity, "bits_for", lambda keys: slots)
+    rows = [(i, f"text {i % 150}") for i in range(300)] + [(i, f"text {i}") for i in range(0, 40, 2)] + [(7, "another"), (8, None), (8, None)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string").withColumn("hash", F.xxhash64("text")).repartition(3)
+    chosen = texts.where("doc_id % 3 != 0").distinct().selectExpr("doc_id", "hash", "int(doc_id % 4 = 0) AS label")
+    found = toxicity.labelled_texts(texts, texts.select("doc_id", "hash"), chosen).collect()
+    assert Counter(map(tuple, found)) == Counter((text, int(i % 4 == 0)) for i, text in set(rows) if i % 3)
+
+
 def test_every_label_outside_the_fold_is_learned_from(spark):
     ids = spark.range(60_000).select(F.col("id").alias("doc_id"), (F.col("id") % 7 > 0).cast("int").alias("quality"))
     learned = training_labels(ids, "quality", 4, 2)
